@@ -57,7 +57,7 @@ def quarterly_reports(quarterly: DataFrame, columns: Sequence[str] = schemas.MER
 def enriched_reports(
     quarterly: DataFrame,
     bank: DataFrame,
-    annual: DataFrame,
+    annual: DataFrame | None,
     company: DataFrame,
     columns: Sequence[str] = schemas.MERGED_QUARTERLY_COLUMNS,
 ) -> DataFrame:
@@ -71,15 +71,22 @@ def enriched_reports(
     rows without a report (most of the panel) never enter these shuffles.
     Annual accounts are matched by calendar year of ``datadate``, so a row
     may hold accounts for a fiscal year that ends later (look-ahead).
+    With ``annual`` None the annual columns are left NULL.
     """
     q = quarterly_reports(quarterly, columns)
     b = bank.select(F.col("gvkey").alias("__b_gvkey"), "dptcq", F.col("rdq").alias("__b_rdq"))
     q = period_join(q, b, ["__q_gvkey"], ["__b_gvkey"], "rdq", "__b_rdq", unit="month").drop("__b_rdq")
-    a = annual.select(
-        F.col("gvkey").alias("__a_gvkey"),
-        *[F.col(c).alias(c + schemas.ANNUAL_SUFFIX) for c in schemas.ANNUAL_COLUMNS],
-    )
-    q = period_join(q, a, ["__q_gvkey"], ["__a_gvkey"], "rdq", "datadate" + schemas.ANNUAL_SUFFIX, unit="year")
+    if annual is None:
+        types = dict(schemas.EXTRACT_COLUMNS["comp_annual"])
+        q = q.withColumns(
+            {c + schemas.ANNUAL_SUFFIX: F.lit(None).cast(types[c]) for c in schemas.ANNUAL_COLUMNS}
+        )
+    else:
+        a = annual.select(
+            F.col("gvkey").alias("__a_gvkey"),
+            *[F.col(c).alias(c + schemas.ANNUAL_SUFFIX) for c in schemas.ANNUAL_COLUMNS],
+        )
+        q = period_join(q, a, ["__q_gvkey"], ["__a_gvkey"], "rdq", "datadate" + schemas.ANNUAL_SUFFIX, unit="year")
     s = company.select(F.col("gvkey").alias("__s_gvkey"), F.col("sic").alias("sicc"))
     return lookup_join(q, s, ["__q_gvkey"], ["__s_gvkey"])
 
@@ -89,6 +96,7 @@ def merge_panel(
     start: dt.date = schemas.SAMPLE_START,
     end: dt.date = schemas.SAMPLE_END,
     quarterly_columns: Sequence[str] = schemas.MERGED_QUARTERLY_COLUMNS,
+    attach_annual: bool = True,
 ) -> DataFrame:
     """Join filtered monthly prices to headers, codes, links and accounts.
 
@@ -98,6 +106,8 @@ def merge_panel(
     company and the same calendar month of date and ``rdq``. Every match
     multiplies rows; nothing is de-duplicated. Columns: every price column,
     then the 81 merged columns of :func:`tessera.schemas.merged_panel_columns`.
+    With ``attach_annual`` off the annual columns stay NULL (for callers that
+    attach annual accounts with their own timing).
     """
     prices = tables["crsp_monthly"]
     price_cols = list(prices.columns)
@@ -106,7 +116,7 @@ def merge_panel(
     panel = join_links(panel, tables["ccm_linking_table"])
     panel = join_codes(panel, tables["crsp_hist_codes"])
     reports = enriched_reports(
-        tables["comp_quarter"], tables["comp_bank_quarter"], tables["comp_annual"],
+        tables["comp_quarter"], tables["comp_bank_quarter"], tables["comp_annual"] if attach_annual else None,
         tables["comp_current_sic"], quarterly_columns,
     )
     panel = period_join(
