@@ -260,35 +260,40 @@ def merge_panel(spark: SparkSession, root: str) -> DataFrame:
     return P.merge_panel(load_sources(spark, root))
 
 
+def _clean(spark: SparkSession, root: str, start=schemas.SAMPLE_START, end=schemas.SAMPLE_END, **options) -> DataFrame:
+    merged = P.merge_panel(load_sources(spark, root), start, end)
+    return P.clean_panel(merged, work_path=scratch_path(spark, "accepted-panel"), **options)
+
+
 def clean_panel(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned monthly panel with lagged quarterly figures."""
-    return P.clean_panel(P.merge_panel(load_sources(spark, root)))
+    return _clean(spark, root)
 
 
 def clean_panel_custom_window(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned panel over a caller-chosen window, here 1990 to 2009."""
     start, end = CUSTOM_WINDOW
-    return P.clean_panel(P.merge_panel(load_sources(spark, root), start, end))
+    return _clean(spark, root, start, end)
 
 
 def lag_fundamentals(spark: SparkSession, root: str) -> DataFrame:
     """Quarterly figures of accepted-link rows, shown only after their announcement month."""
-    return clean_panel(spark, root)
+    return _clean(spark, root)
 
 
 def lag_fundamentals_match_year(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`lag_fundamentals`, masking only the announcement month of the same year."""
-    return P.clean_panel(P.merge_panel(load_sources(spark, root)), match_year=True)
+    return _clean(spark, root, match_year=True)
 
 
 def lag_fundamentals_gvkey_exempt(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`lag_fundamentals`, with the company key exempt from the mask."""
-    return P.clean_panel(P.merge_panel(load_sources(spark, root)), exempt=schemas.MASK_EXEMPT + ("gvkey",))
+    return _clean(spark, root, exempt=schemas.MASK_EXEMPT + ("gvkey",))
 
 
 def lag_fundamentals_all_masked(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`lag_fundamentals`, with every quarterly column masked, dates included."""
-    return P.clean_panel(P.merge_panel(load_sources(spark, root)), exempt=())
+    return _clean(spark, root, exempt=())
 
 
 def drop_helper_columns(spark: SparkSession, root: str) -> DataFrame:

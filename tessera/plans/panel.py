@@ -143,6 +143,7 @@ def clean_panel(
     match_year: bool = False,
     exempt: Sequence[str] = schemas.MASK_EXEMPT,
     accepted: Sequence[str] = schemas.ACCEPTED_LINK_TYPES,
+    work_path: str | None = None,
 ) -> DataFrame:
     """Recode, keep accepted links and lag the quarterly figures.
 
@@ -152,12 +153,23 @@ def clean_panel(
     quarterly columns. Bank, annual, industry and dated-code columns are
     not lagged: they stay as matched. Column order follows
     :func:`tessera.schemas.clean_panel_columns`.
+
+    The lag reads its input twice (its distinct fill inputs, then every row
+    to attach the result). With ``work_path`` (a new folder in shared
+    storage) the accepted, recoded panel is written there once as Parquet
+    and both reads scan it, the first one only its key columns, instead of
+    evaluating the merge twice; this also cuts the lineage, so a lost
+    executor's work is recovered from the written table. This writes
+    eagerly.
     """
     price_cols = [c for c in merged.columns if c not in set(schemas.merged_panel_columns([]))]
     df = encode_exchange(merged, ("primexch", "hprimexc"), keep_null=keep_null_exchange)
     df = accepted_links(df, accepted)
     df = encode_company_status(df, "costat")
     df = drop_helper_columns(df)
+    if work_path is not None:
+        df.write.mode("errorifexists").parquet(work_path)
+        df = df.sparkSession.read.parquet(work_path)
     df = lag_fundamentals(df, quarterly_columns, exempt=exempt, match_year=match_year)
     return df.select(*schemas.clean_panel_columns(price_cols, quarterly_columns))
 
