@@ -21,6 +21,9 @@ CSV_OPTIONS: dict[str, str] = {
 }
 
 
+_MISSING_MARKER = "\u0000"
+
+
 def export_csv(df: DataFrame, path: str) -> str:
     """Write ``df`` as one CSV dataset (a folder of part files) with a header.
 
@@ -33,7 +36,10 @@ def export_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read an exported CSV dataset back with its original schema."""
-    opts = {**CSV_OPTIONS, "emptyValue": ""}
+    # An unquoted empty field is missing; a quoted one is an empty string.
+    # The reader maps unquoted empty fields to ``nullValue`` before turning
+    # that value into NULL, so it gets a marker no real field can equal.
+    opts = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _MISSING_MARKER}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
