@@ -261,8 +261,7 @@ def merge_panel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clean(spark: SparkSession, root: str, start=schemas.SAMPLE_START, end=schemas.SAMPLE_END, **options) -> DataFrame:
-    merged = P.merge_panel(load_sources(spark, root), start, end)
-    return P.clean_panel(merged, work_path=scratch_path(spark, "accepted-panel"), **options)
+    return P.build_clean_panel(load_sources(spark, root), start, end, **options)
 
 
 def clean_panel(spark: SparkSession, root: str) -> DataFrame:

@@ -124,6 +124,7 @@ def lag_fundamentals(
     company: str = "gvkey",
     exempt: Sequence[str] = schemas.MASK_EXEMPT,
     match_year: bool = False,
+    inputs: DataFrame | None = None,
 ) -> DataFrame:
     """Carry quarterly figures forward so a report shows only after its month.
 
@@ -141,11 +142,15 @@ def lag_fundamentals(
     * with announcements in consecutive months the first report survives
       only in columns the second leaves NULL; reports whose month has no
       price row never appear. This is not an as-of join.
+
+    ``inputs``, when given, is a narrower DataFrame whose distinct
+    (``key``, ``date``, ``columns``) rows are exactly those of ``panel``;
+    the fill then runs on it instead of on ``panel`` itself.
     """
     columns = list(columns)
     order = timing_order(columns, date, company, rdq)
     key_cols = [key] + order
-    d = _distinct_inputs(panel, key_cols)
+    d = _distinct_inputs(panel if inputs is None else inputs, key_cols)
     w = _window([_KEY + key], [_KEY + c for c in order])
     first = d.select(
         *[F.col(_KEY + c) for c in key_cols],

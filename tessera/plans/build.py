@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import schemas
-from tessera.plans.panel import clean_panel, identifier_snapshot, merge_panel
+from tessera.plans.panel import build_clean_panel, identifier_snapshot
 from tessera.sources import export, ingest, staging
 
 
@@ -41,7 +41,7 @@ def build_datasets(
         tables = {t: ingest.staged_form(df, t) for t, df in sources.items()}
     parts = []
     if build_panel:
-        panel = clean_panel(merge_panel(tables, start, end))
+        panel = build_clean_panel(tables, start, end)
         path = export.export_csv(panel, f"{out_root}/panel_csv")
         parts.append(_summary(spark, "panel", path, panel))
     if build_snapshot:

@@ -144,6 +144,7 @@ def clean_panel(
     exempt: Sequence[str] = schemas.MASK_EXEMPT,
     accepted: Sequence[str] = schemas.ACCEPTED_LINK_TYPES,
     work_path: str | None = None,
+    fill_inputs: DataFrame | None = None,
 ) -> DataFrame:
     """Recode, keep accepted links and lag the quarterly figures.
 
@@ -160,7 +161,8 @@ def clean_panel(
     and both reads scan it, the first one only its key columns, instead of
     evaluating the merge twice; this also cuts the lineage, so a lost
     executor's work is recovered from the written table. This writes
-    eagerly.
+    eagerly. Alternatively ``fill_inputs`` (see :func:`lag_inputs`) gives
+    the lag its distinct inputs from a narrow plan of their own.
     """
     price_cols = [c for c in merged.columns if c not in set(schemas.merged_panel_columns([]))]
     df = encode_exchange(merged, ("primexch", "hprimexc"), keep_null=keep_null_exchange)
@@ -170,10 +172,55 @@ def clean_panel(
     if work_path is not None:
         df.write.mode("errorifexists").parquet(work_path)
         df = df.sparkSession.read.parquet(work_path)
-    df = lag_fundamentals(df, quarterly_columns, exempt=exempt, match_year=match_year)
+    df = lag_fundamentals(df, quarterly_columns, exempt=exempt, match_year=match_year, inputs=fill_inputs)
     return df.select(*schemas.clean_panel_columns(price_cols, quarterly_columns))
 
 
+def lag_inputs(
+    tables: Tables,
+    start: dt.date = schemas.SAMPLE_START,
+    end: dt.date = schemas.SAMPLE_END,
+    accepted: Sequence[str] = schemas.ACCEPTED_LINK_TYPES,
+) -> DataFrame:
+    """The cleaned panel's fill inputs from a narrow plan: no codes, bank, annual or industry.
+
+    Those four joins only repeat rows (they never drop one nor change a
+    quarterly value), so the distinct (security, date, quarterly values)
+    rows of sample prices, listing, accepted links and same-month reports
+    are exactly those of the accepted panel. Only the price keys, the link
+    company and the report columns are read.
+    """
+    p = sample_prices(tables["crsp_monthly"].select("permno", "date", "ret", "prc"), start, end)
+    p = join_listing(p, tables["crsp_headings"].select("permno", "begdat", "enddat", "hshrcd", "hprimexc"))
+    links = filter_link_types(tables["ccm_linking_table"], accepted).where(F.col("lpermno").isNotNull())
+    p = interval_join(
+        p.select("permno", "date"),
+        links.select("lpermno", "gvkey", "linkdt", "linkenddt"),
+        "permno", "lpermno", "date", "linkdt", "linkenddt", how="inner", open_ended=True,
+    )
+    p = period_join(p.select("permno", "date", "gvkey"), quarterly_reports(tables["comp_quarter"]),
+                    ["gvkey"], ["__q_gvkey"], "date", "rdq", unit="month")
+    return encode_company_status(p, "costat")
+
+
+def build_clean_panel(
+    tables: Tables,
+    start: dt.date = schemas.SAMPLE_START,
+    end: dt.date = schemas.SAMPLE_END,
+    attach_annual: bool = True,
+    **options,
+) -> DataFrame:
+    """Merge and clean in one lazy plan, the lag fed by :func:`lag_inputs`.
+
+    The full merge is evaluated once (for the rows that receive the lagged
+    figures) and the lag's distinct inputs come from the narrow plan, so
+    nothing is written in between. ``options`` go to :func:`clean_panel`.
+    """
+    accepted = options.get("accepted", schemas.ACCEPTED_LINK_TYPES)
+    merged = merge_panel(tables, start, end, attach_annual=attach_annual)
+    return clean_panel(merged, fill_inputs=lag_inputs(tables, start, end, accepted), **options)
+
+
 def identifier_snapshot(codes: DataFrame, day: dt.date = schemas.SNAPSHOT_DATE) -> DataFrame:
     """Distinct (ticker, cusip, date) recorded exactly on ``day``, CUSIP required.
 

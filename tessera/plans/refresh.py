@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.plans.panel import clean_panel, merge_panel
+from tessera.plans.panel import build_clean_panel
 
 
 def affected_securities(
@@ -50,7 +50,7 @@ def refresh_panel(
     """
     affected = affected_securities(tables["ccm_linking_table"], new_prices, new_reports)
     prices = tables["crsp_monthly"].join(affected, F.col("permno") == F.col("__affected"), "left_semi")
-    rebuilt = clean_panel(merge_panel({**tables, "crsp_monthly": prices}), **clean_options)
+    rebuilt = build_clean_panel({**tables, "crsp_monthly": prices}, **clean_options)
     if stored is None:
         return rebuilt
     kept = stored.join(affected, F.col("permno") == F.col("__affected"), "left_anti")
