@@ -163,33 +163,77 @@ def unlinked_companies(quarterly: DataFrame, links: DataFrame) -> DataFrame:
     return reports.join(linked, F.col("gvkey") == F.col("__gvkey"), "left_anti")
 
 
-def link_overlaps(links: DataFrame) -> DataFrame:
-    """Pairs of accepted spells of one security whose validity periods overlap.
+def _spell_order_key(prefix: str):
+    """Sort key of a spell: start (NULL first), company, end (NULL last)."""
+    s, g, e = (F.col(prefix + c) for c in ("linkdt", "gvkey", "linkenddt"))
+    filler = F.lit("0001-01-01").cast("date")
+    return F.struct(
+        s.isNotNull(), F.coalesce(s, filler),
+        g.isNotNull(), F.coalesce(g, F.lit("")),
+        e.isNull(), F.coalesce(e, filler),
+    )
+
 
-    Pairs are formed only within one security's accepted spells (a
-    handful per security), ranked in a fixed order so each unordered pair
-    appears once.
+def link_overlaps(links: DataFrame) -> DataFrame:
+    """Pairs of accepted spells of one security whose validity periods share a day.
+
+    One row per unordered pair of different spell rows; ``first_*`` is the
+    spell earlier by start (NULL first), company, then end (NULL last). A
+    NULL bound is unbounded; the overlap runs from the later start to the
+    earlier end.
+
+    This is a range join binned by calendar year, not a self-join per
+    security. Identical rows are counted once per security (a partial
+    aggregate), and pairs among identical rows are produced from that
+    count. Each distinct spell is expanded to the years it covers, with
+    unbounded ends closed at the security's earliest and latest recorded
+    date. Spells are then equi-joined on (security, year). A pair is kept
+    only in the year where its overlap starts, so it is found exactly once.
+    Its output row is repeated once for each combination of the two
+    spells' copies. A security with many spells is spread over its years.
+    Only spells that share a year are ever compared.
     """
     acc = _accepted_links(links)
-    order = Window.partitionBy("lpermno").orderBy(
-        F.col("linkdt").asc_nulls_first(), F.col("gvkey").asc_nulls_first(), F.col("linkenddt").asc_nulls_last(),
-        F.col("lpermco").asc_nulls_first(), F.col("linkprim").asc_nulls_first(), F.col("liid").asc_nulls_first(),
-        F.col("linktype").asc_nulls_first(),
-    )
-    ranked = acc.select("lpermno", "gvkey", "linkdt", "linkenddt", F.row_number().over(order).alias("rn"))
-    a = ranked.select(*[F.col(c).alias("a_" + c) for c in ranked.columns])
-    b = ranked.select(*[F.col(c).alias("b_" + c) for c in ranked.columns])
-    shares_day = F.coalesce(F.col("a_linkdt") <= F.col("b_linkenddt"), F.lit(True)) & F.coalesce(
-        F.col("b_linkdt") <= F.col("a_linkenddt"), F.lit(True)
+    spells = acc.groupBy("lpermno", "gvkey", "linkdt", "linkenddt").agg(F.count(F.lit(1)).alias("copies"))
+    spells = spells.where(F.coalesce(F.col("linkdt") <= F.col("linkenddt"), F.lit(True)))
+    bounds = acc.groupBy(F.col("lpermno").alias("__b_lpermno")).agg(
+        F.least(F.min("linkdt"), F.min("linkenddt")).alias("__lo"),
+        F.greatest(F.max("linkdt"), F.max("linkenddt")).alias("__hi"),
     )
-    pairs = a.join(b, (F.col("a_lpermno") == F.col("b_lpermno")) & (F.col("a_rn") < F.col("b_rn")) & shares_day)
-    return pairs.select(
+    spells = spells.join(bounds, F.col("lpermno") == F.col("__b_lpermno")).drop("__b_lpermno")
+    anchor = F.lit(dt.date(1900, 1, 1))
+    first_year = F.year(F.coalesce("linkdt", "__lo", anchor))
+    last_year = F.year(F.coalesce("linkenddt", "__hi", anchor))
+    binned = spells.withColumn("year", F.explode(F.sequence(first_year, last_year)))
+    a = binned.select(*[F.col(c).alias("a_" + c) for c in binned.columns])
+    b = binned.select(*[F.col(c).alias("b_" + c) for c in binned.columns])
+    start = F.greatest("a_linkdt", "b_linkdt")
+    end = F.least("a_linkenddt", "b_linkenddt")
+    cross = a.join(
+        b,
+        (F.col("a_lpermno") == F.col("b_lpermno"))
+        & (F.col("a_year") == F.col("b_year"))
+        & (_spell_order_key("a_") < _spell_order_key("b_"))
+        & F.coalesce(start <= end, F.lit(True))
+        & (F.col("a_year") == F.year(F.coalesce(start, F.col("a___lo"), anchor))),
+    ).select(
         F.col("a_lpermno").alias("lpermno"),
         F.col("a_gvkey").alias("first_gvkey"),
         F.col("b_gvkey").alias("second_gvkey"),
-        F.greatest("a_linkdt", "b_linkdt").alias("overlap_start"),
-        F.least("a_linkenddt", "b_linkenddt").alias("overlap_end"),
+        start.alias("overlap_start"),
+        end.alias("overlap_end"),
+        (F.col("a_copies") * F.col("b_copies")).alias("__n"),
+    )
+    same = spells.where(F.col("copies") > 1).select(
+        "lpermno",
+        F.col("gvkey").alias("first_gvkey"),
+        F.col("gvkey").alias("second_gvkey"),
+        F.col("linkdt").alias("overlap_start"),
+        F.col("linkenddt").alias("overlap_end"),
+        (F.col("copies") * (F.col("copies") - 1) / 2).cast("long").alias("__n"),
     )
+    pairs = cross.unionByName(same)
+    return pairs.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n").cast("int")))).drop("__n", "__i")
 
 
 def ticker_changes(codes: DataFrame) -> DataFrame:

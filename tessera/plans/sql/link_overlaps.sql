@@ -10,3 +10,4 @@ SELECT a.lpermno, a.gvkey AS first_gvkey, b.gvkey AS second_gvkey,
        CASE WHEN a.linkenddt IS NULL THEN b.linkenddt WHEN b.linkenddt IS NULL THEN a.linkenddt ELSE least(a.linkenddt, b.linkenddt) END AS overlap_end
 FROM acc a JOIN acc b ON a.lpermno = b.lpermno AND a.rn < b.rn
 WHERE coalesce(a.linkdt <= b.linkenddt, TRUE) AND coalesce(b.linkdt <= a.linkenddt, TRUE)
+  AND coalesce(a.linkdt <= a.linkenddt, TRUE) AND coalesce(b.linkdt <= b.linkenddt, TRUE)
