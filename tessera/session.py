@@ -42,8 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
     Read from the session (``spark.checkpoint.dir`` or the context's
-    checkpoint folder). Only when neither is set, as in a local test
-    session, a fresh local folder is created and registered.
+    checkpoint folder). Only when neither is set and the session runs in
+    local mode, as in a test, a fresh local folder is created and
+    registered; a cluster session without a shared folder is an error,
+    since a machine-local folder is lost with its executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -55,6 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir must name a shared folder when running on a cluster")
     local = tempfile.mkdtemp(prefix="tessera-work-")
     _log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
     sc.setCheckpointDir(local)

@@ -87,3 +87,41 @@ def test_ingest_nan_to_null_and_rerun_skips(spark, tmp_path, sf0001):
     ingest.ingest_sources(spark, {"comp_bank_quarter": bank}, root, fingerprints=prints)
     assert len(staging.list_versions(spark, root, "comp_bank_quarter")) == 1
     assert first[0]["rows"] == bank.count()
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.folder = None
+
+    def getCheckpointDir(self):
+        return self.folder
+
+    def setCheckpointDir(self, folder):
+        self.folder = folder
+
+    def getConf(self):
+        return {}
+
+
+class _Conf:
+    def get(self, key, default=None):
+        return default
+
+
+class _Session:
+    def __init__(self, master):
+        self.sparkContext = _Context(master)
+        self.conf = _Conf()
+
+
+def test_work_area_needs_a_shared_folder_on_a_cluster():
+    from tessera.session import checkpoint_root
+
+    with pytest.raises(RuntimeError):
+        checkpoint_root(_Session("spark://cluster:7077"))
+    local = _Session("local[2]")
+    assert checkpoint_root(local) == local.sparkContext.folder
+    shared = _Session("yarn")
+    shared.sparkContext.folder = "hdfs://shared/checkpoints/"
+    assert checkpoint_root(shared) == "hdfs://shared/checkpoints"
