@@ -13,41 +13,50 @@ def number_rows(
     partition_by: Sequence[str],
     order_by: Sequence[str],
     name: str = "row_number",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Add a 1-based row number per group in ``order_by`` order (NULLs first).
 
-    Computed in two levels so a group holding a large share of all rows is
-    not sorted in one task: the first order column (a date, say) splits each
-    group into blocks; rows are numbered within their block, and each block
-    is offset by the row count of the group's earlier blocks. The counts
-    are one row per block, so the offset window is small. Rows equal in
-    every order column may swap numbers.
+    The rows are range-partitioned on (group, order columns), as a global
+    sort would be, so a group holding a large share of all rows is spread
+    over consecutive range partitions by its order values instead of being
+    sorted in one task. Each row is numbered inside its (range partition,
+    group) slice, and the slice is offset by the group's row count in
+    earlier range partitions; those counts are one row per slice. Only rows
+    equal in the group and every order column always share a slice, and
+    such rows may swap numbers.
+
+    ``partitions`` is the number of range partitions (by default
+    ``spark.sql.shuffle.partitions``). The slice counts and the numbered
+    rows read the same range exchange, which Spark evaluates once and
+    reuses, so both see the same partition of every row.
     """
     partition_by, order_by = list(partition_by), list(order_by)
-    block, rest = order_by[0], order_by[1:]
-    block_keys = partition_by + [block]
-    within = Window.partitionBy(*block_keys).orderBy(
-        *([F.col(c).asc_nulls_first() for c in rest] or [F.lit(1)])
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_by], *order).withColumn(
+        "__part", F.spark_partition_id()
     )
-    local = df.withColumn("__in_block", F.row_number().over(within))
+    within = Window.partitionBy("__part", *partition_by).orderBy(*order)
+    local = ranged.withColumn("__in_slice", F.row_number().over(within))
     earlier = (
         Window.partitionBy(*partition_by)
-        .orderBy(F.col(block).asc_nulls_first())
+        .orderBy("__part")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = (
-        df.groupBy(*block_keys)
+        ranged.groupBy("__part", *partition_by)
         .count()
         .select(
-            *[F.col(c).alias("__b_" + c) for c in block_keys],
+            F.col("__part").alias("__o_part"),
+            *[F.col(c).alias("__o_" + c) for c in partition_by],
             F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__offset"),
         )
     )
-    cond = None
-    for c in block_keys:
-        eq = F.col(c).eqNullSafe(F.col("__b_" + c))
-        cond = eq if cond is None else cond & eq
+    cond = F.col("__part") == F.col("__o_part")
+    for c in partition_by:
+        cond = cond & F.col(c).eqNullSafe(F.col("__o_" + c))
     joined = local.join(offsets, cond, "inner")
     return joined.select(
-        *df.columns, (F.col("__offset") + F.col("__in_block")).cast("int").alias(name)
+        *df.columns, (F.col("__offset") + F.col("__in_slice")).cast("int").alias(name)
     )

@@ -142,3 +142,22 @@ def test_asof_lookup_strict_and_ties(spark):
             ("", dt.date(2000, 3, 31), None, None),
         ]
     )
+
+
+def test_number_rows_spreads_a_hot_group(spark):
+    # One security holds most rows, some in one month; NULL keys and repeats included.
+    data = [(1, dt.date(2000, 1 + i % 12, 28), float(i % 50)) for i in range(600)]
+    data += [(1, dt.date(2000, 5, 28), None)] * 3 + [(None, dt.date(2000, 1, 28), 1.0), (None, None, None)]
+    data += [(2, dt.date(2001, 1, 28), 2.0), (2, None, 0.0)]
+    df = spark.createDataFrame(data, "permno bigint, date date, atq double").repartition(5)
+    numbered = number_rows(df, ["permno"], ["date", "atq"], partitions=4)
+    out = numbered.collect()
+    assert len(out) == len(data)
+    by = defaultdict(list)
+    for r in out:
+        by[r.permno].append(r)
+    for permno, rs in by.items():
+        assert sorted(r.row_number for r in rs) == list(range(1, len(rs) + 1))
+        keys = [(_nf(r.date), _nf(r.atq)) for r in sorted(rs, key=lambda r: r.row_number)]
+        assert keys == sorted(keys)
+    assert "ReusedExchange" in numbered._jdf.queryExecution().executedPlan().toString()
