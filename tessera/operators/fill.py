@@ -157,11 +157,9 @@ def lag_fundamentals(
         *[F.last(_KEY + c, ignorenulls=True).over(w).alias(c) for c in columns],
     )
     cond = announcement_mask(F.col(_KEY + date), F.col(rdq), match_year)
-    masked = first.withColumns(
-        {c: F.when(cond, F.lit(None)).otherwise(F.col(c)) for c in columns if c not in exempt}
-    )
-    second = masked.select(
+    masked = {c: F.col(c) if c in exempt else F.when(cond, F.lit(None)).otherwise(F.col(c)) for c in columns}
+    second = first.select(
         *[F.col(_KEY + c) for c in key_cols],
-        *[F.last(c, ignorenulls=True).over(w).alias(c) for c in columns],
+        *[F.last(masked[c], ignorenulls=True).over(w).alias(c) for c in columns],
     )
     return _join_back(panel, second, key_cols, columns)
