@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_copies, mixing, packing, token_store
+from tessera.llm import exact_copies, mixing, near_copies, packing, token_store
 from tessera.llm.tokens import default_tokenizer
 from tessera.session import scratch_path
 
@@ -43,3 +43,8 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = scratch_path(spark, "token-codes")
     token_store.write_token_store(spark, _documents(spark, sf_dir), default_tokenizer(), folder, end_id=2)
     return token_store.read_token_store(spark, folder)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group documents that share nine tenths of their three-word shingles."""
+    return near_copies.near_copy_groups(spark, _documents(spark, sf_dir), width=3, percent=90)
