@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_copies, mixing, near_copies, packing, token_store
+from tessera.llm import exact_copies, language, mixing, near_copies, packing, quality, token_store, toxicity
+from tessera.llm.compression import apply_quality_rules
+from tessera.llm.labelled import fold
+from tessera.llm.personal_data import find_personal_data
 from tessera.llm.tokens import default_tokenizer
 from tessera.session import scratch_path
 
@@ -48,3 +51,43 @@ def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group documents that share nine tenths of their three-word shingles."""
     return near_copies.near_copy_groups(spark, _documents(spark, sf_dir), width=3, percent=90)
+
+
+def _held_out(folds: int, remainder: int) -> Column:
+    return fold(F.col("doc_id"), folds) == remainder
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a fifth of them is held out of the fit."""
+    documents = _documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~_held_out(5, 0)).select("doc_id", "toxic")
+    scores = toxicity.score(toxicity.fit(spark, documents, labels), documents)
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents for quality; a fifth of them is held out of the fit."""
+    documents = _documents(spark, sf_dir)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~_held_out(5, 0)).select("doc_id", "quality")
+    scores = quality.score(quality.fit(spark, documents, labels), documents)
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict the language of all documents; a quarter of them is held out of the fit."""
+    documents = _documents(spark, sf_dir)
+    found = language.predict(language.fit(spark, documents.filter(~_held_out(4, 2))), documents)
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find the spans of personal data in all documents."""
+    found = find_personal_data(_documents(spark, sf_dir))
+    return found.withColumn("base_sha256", F.sha2(F.col("base_spans"), 256)).select(
+        "doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"
+    )
+
+
+def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Measure all documents and tell which of them the quality rules keep."""
+    return apply_quality_rules(_documents(spark, sf_dir))
