@@ -6,10 +6,11 @@ family's sets are compared exactly. Two kinds of keys are in use:
 
 * Small sets list subsets of fixed size: the set itself and the set without
   one of its shingles. Two small sets that link share one of these.
-* Large sets are found by scanning inverted lists. The shingles are dealt into
-  one part more than linked sets of that size can differ by, so that such sets
-  hold one whole part in common. A list has the sets that hold the same part,
-  not those that hold one shingle, which may be in a third of all documents.
+* Large sets are found by scanning inverted lists. A set is in the lists of its
+  rarest shingles only, as many as suffice for linked sets to meet in one. So a
+  passage that a third of all documents quote brings no two of them together.
+  A list is scanned in order of size and parted where the next set is too large
+  to link with the one before.
 
 The boundary between small and large is where the keys and the list entries
 to scan come to the lowest cost on the data at hand.
@@ -18,12 +19,12 @@ to scan come to the lowest cost on the data at hand.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
-from math import lgamma, log
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,6 +36,7 @@ from tessera.session import scratch_path
 BLOCK_SETS = 512
 _BLOCK_SHINGLES = 2_000_000
 _COLUMNS = 4096
+_TABLE_BITS = 22
 
 
 def largest_small_set(percent: int) -> int:
@@ -51,14 +53,6 @@ def largest_small_set(percent: int) -> int:
     return size
 
 
-def size_classes(percent: int) -> np.ndarray:
-    """Lower bounds of classes such that sets that link are in one or in neighbouring classes."""
-    bounds = [1]
-    while bounds[-1] < 1 << 40:
-        bounds.append(max(bounds[-1] + 1, -(-bounds[-1] * 100 // percent)))
-    return np.array(bounds, np.int64)
-
-
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as sorted 64-bit hashes, and where each set starts.
 
@@ -77,55 +71,55 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(sets) if sets else hashes[:0], np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int64)
 
 
-@lru_cache
-def list_parts(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Size classes, by how much linked sets of each can differ, and into how many parts their shingles are dealt.
+def shingle_levels(documents: DataFrame, width: int) -> np.ndarray:
+    """How frequent shingles are, as eighths of an octave, in a table of fixed size.
 
-    There are enough parts that hardly any set fills so few of them that all
-    parts it has in common with a linked one could be empty (one in a million
-    by a union bound over the parts).
+    All shingles of all documents are counted, many in one place of the table.
+    Where frequencies differ little from chance, so do the levels; any order of
+    the shingles is right, and this one keeps frequent ones out of the lists.
     """
-    bounds = size_classes(percent)
-    differ, parts = [], []
-    for low, above in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-        # Sets of a + b shingles, a share of which is common to both, differ by at most this.
-        most = (above - 1 + (above - 1) * 100 // percent) * (100 - percent) // (100 + percent)
-        count = most + 1
-        while most and lgamma(count + 1) - lgamma(most + 1) - lgamma(count - most + 1) + low * log(most / count) > log(1e-6):
-            count += max(1, count // 50)
-        differ.append(most)
-        parts.append(count)
-    return bounds, np.array(differ), np.array(parts)
-
-
-def _part_keys(values: np.ndarray, offsets: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the inverted lists, with the number of each key's set.
-
-    A set lists its parts twice: as one of its size class, and as the larger
-    partner of sets of the class below. Sets that fill so few parts that they
-    may have only empty ones in common with a linked one share a further key.
+    size, chunk = 1 << _TABLE_BITS, 1 << 16
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size, np.uint32)
+        for batch in text_slices(batches):
+            values, _ = shingle_sets(batch.column("text"), width)
+            np.add.at(total, (values >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), np.uint32(1))
+        # The four bytes of a count lie apart, so that the many zeros compress well.
+        pack = zstandard.ZstdCompressor(level=1).compress
+        data = [pack(np.ascontiguousarray(x.view(np.uint8).reshape(-1, 4).T).tobytes()) for x in total.reshape(-1, chunk)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(data)), pa.int32()), pa.array(data, pa.binary())], names=["chunk", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack, totals = zstandard.ZstdDecompressor().decompress, {}
+        for batch in batches:
+            for number, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                counts = np.ascontiguousarray(np.frombuffer(unpack(data), np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+                totals[number] = totals.get(number, 0) + counts.astype(np.float64)
+        levels = [np.minimum(8 * np.log2(1 + x), 255).astype(np.uint8).tobytes() for x in totals.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int32()), pa.array(levels, pa.binary())], names=["chunk", "levels"])
+
+    parts = documents.select("text").mapInArrow(count, "chunk int, counts binary").repartition("chunk")
+    levels = np.zeros((size // chunk, chunk), np.uint8)
+    for row in parts.mapInArrow(add, "chunk int, levels binary").collect():
+        levels[row["chunk"]] = np.frombuffer(row["levels"], np.uint8)
+    return levels.ravel()
+
+
+def _list_keys(values: np.ndarray, offsets: np.ndarray, percent: int, levels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverted lists that each set is in, with the number of each key's set.
+
+    Linked sets have at least ``percent`` per cent of the larger one in common,
+    so they meet among the first shingles, in any order, that exceed the rest
+    by one.
     """
-    bounds, differ, parts = list_parts(percent)
+    level = levels[(values >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)].astype(np.uint64)
+    ranks = level << np.uint64(56) | values >> np.uint64(8)
     sizes = np.diff(offsets)
-    keys, rows = [], []
-    for below in (0, 1):
-        level = np.searchsorted(bounds, sizes, side="right") - 1 - below
-        use = (sizes > 0) & (level >= 0)
-        level = np.maximum(level, 0)
-        count = np.where(use, parts[level], 0)
-        first = np.cumsum(count) - count
-        row = np.repeat(np.arange(len(sizes)), np.where(use, sizes, 0))
-        chosen = values[np.repeat(use, sizes)]
-        part = first[row] + ((chosen >> np.uint64(32)) * count[row].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
-        total = np.zeros(int(count.sum()), np.uint64)
-        np.add.at(total, part, mix(chosen))
-        filled = np.flatnonzero(np.bincount(part, minlength=len(total)))
-        row = np.repeat(np.arange(len(sizes)), count)[filled]
-        few = np.flatnonzero(use & (np.bincount(row, minlength=len(sizes)) <= differ[level]))
-        name = mix(np.concatenate([level[row] << 32 | (filled - first[row] + 1), level[few] << 32]).astype(np.uint64))
-        keys.append(mix(np.concatenate([total[filled], np.zeros(len(few), np.uint64)]) + name))
-        rows += [row, few]
-    return np.concatenate(keys).view(np.int64), np.concatenate(rows)
+    first = np.where(sizes > 0, sizes - -(-sizes * percent // 100) + 1, 0)
+    rarest = [np.partition(ranks[a : a + n], k - 1)[:k] for a, n, k in zip(offsets.tolist(), sizes.tolist(), first.tolist()) if n]
+    keys = mix(np.concatenate(rarest)).view(np.int64) if rarest else np.zeros(0, np.int64)
+    return keys, np.repeat(np.arange(len(sizes)), first)
 
 
 def _subset_keys(values: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,22 +151,28 @@ def _lists(keys: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[np.argsort(rows, kind="stable")]))
 
 
-def _describe_sets(documents: DataFrame, width: int, percent: int) -> DataFrame:
-    """One row per document: the set's size, a hash of the whole set, and for small sets both kinds of keys."""
+def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broadcast) -> DataFrame:
+    """One row per document: the set's size, a hash of the whole set, and its keys of both kinds.
+
+    Of equal sets in one task only the first has keys, and only small sets have subsets.
+    """
     largest = largest_small_set(percent)
     id_type = documents.schema["id"].dataType.simpleString()
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in text_slices(batches):
             values, offsets = shingle_sets(batch.column("text"), width)
-            sizes = np.diff(offsets)
-            small = _choose(values, offsets, sizes <= largest)
-            keys = [_lists(*found, len(sizes)) for found in (_subset_keys(*small), _part_keys(*small, percent))]
+            sizes, nodes = np.diff(offsets), _nodes(values, offsets)
+            new = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
+            subsets = _subset_keys(*_choose(values, offsets, new & (sizes <= largest)))
+            lists = _list_keys(*_choose(values, offsets, new), percent, levels.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(_nodes(values, offsets)), *keys], names=["id", "size", "node", "subsets", "parts"]
+                [batch.column("id"), pa.array(sizes), pa.array(nodes), _lists(*subsets, len(sizes)), _lists(*lists, len(sizes))],
+                names=["id", "size", "node", "subsets", "lists"],
             )
 
-    return documents.mapInArrow(describe, f"id {id_type}, size long, node long, subsets array<long>, parts array<long>")
+    return documents.mapInArrow(describe, f"id {id_type}, size long, node long, subsets array<long>, lists array<long>")
 
 
 def _boundary(sets: DataFrame, largest: int) -> int:
@@ -184,7 +184,7 @@ def _boundary(sets: DataFrame, largest: int) -> int:
     every = Window.partitionBy("kind", "key")
     costs = (
         small.select("size", F.explode("subsets").alias("key"), F.lit("subsets").alias("kind"))
-        .union(small.select("size", F.explode("parts").alias("key"), F.lit("parts").alias("kind")))
+        .union(small.select("size", F.explode("lists").alias("key"), F.lit("lists").alias("kind")))
         .groupBy("kind", "key", "size")
         .count()
         .withColumn("cost", F.col("count") * (1 + F.sum("count").over(every)))
@@ -194,48 +194,35 @@ def _boundary(sets: DataFrame, largest: int) -> int:
     )
     cost = {(r["kind"], r["size"]): r["cost"] for r in costs}
     total = {
-        limit: sum(cost.get(("subsets" if size <= limit else "parts", size), 0) for size in range(1, largest + 1)) for limit in range(largest + 1)
+        limit: sum(cost.get(("subsets" if size <= limit else "lists", size), 0) for size in range(1, largest + 1)) for limit in range(largest + 1)
     }
     return min(total, key=total.get)
 
 
-def _list_parts_of(documents: DataFrame, width: int, percent: int, boundary: int) -> DataFrame:
-    """The inverted lists' entries (key, node) of all sets that can link with one above the boundary.
+def _scan_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """Link the different sets (key, size, node) of each list to the first of them that is large enough.
 
-    Of equal sets in one task only the first is listed.
+    Where a set is too large to link with the one before it in order of size,
+    it can't link with any earlier one, and the list starts afresh.
     """
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in text_slices(batches):
-            values, offsets = shingle_sets(batch.column("text"), width)
-            nodes = _nodes(values, offsets)
-            new = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
-            keys, rows = _part_keys(*_choose(values, offsets, new & (np.diff(offsets) * 100 >= percent * (boundary + 1))), percent)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(nodes[rows])], names=["key", "node"])
-
-    return documents.select("text").mapInArrow(entries, "key long, node long")
-
-
-def _scan_lists(entries: DataFrame) -> DataFrame:
-    """Link the different sets of each list to the first of them."""
-
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_node = None
+        last_key, last_size, last_node = None, 0, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            key, node = (batch.column(c).to_numpy() for c in ("key", "node"))
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+            key, size, node = (batch.column(c).to_numpy() for c in ("key", "size", "node"))
+            starts = np.concatenate([[True], (key[1:] != key[:-1]) | (100 * size[:-1] < percent * size[1:])])
+            starts = np.flatnonzero(starts)
             first = node[starts]
-            if key[0] == last_key:
+            if key[0] == last_key and 100 * last_size >= percent * size[0]:
                 first = np.concatenate([[last_node], first[1:]])
-            last_key, last_node = key[-1], first[-1]
+            last_key, last_size, last_node = key[-1], size[-1], first[-1]
             first = np.repeat(first, np.diff(np.append(starts, len(key))))
             differ = first != node
             yield pa.RecordBatch.from_arrays([pa.array(first[differ]), pa.array(node[differ])], names=["a", "b"])
 
-    return entries.repartition("key").sortWithinPartitions("key").mapInArrow(scan, "a long, b long")
+    return entries.repartition("key").sortWithinPartitions("key", "size").mapInArrow(scan, "a long, b long")
 
 
 def _linked(values: list[np.ndarray], percent: int, split: int) -> Iterator[tuple[int, int]]:
@@ -297,6 +284,13 @@ def _compare_families(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(compare, "a long, b long")
 
 
+def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written to the shared folder and read back, so that joins can split the hot keys of what was a group."""
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def near_copy_groups(
     spark: SparkSession,
     documents: DataFrame,
@@ -321,18 +315,20 @@ def near_copy_groups(
     told apart by 64-bit hashes.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    path = scratch_path(spark, "shingle-sets")
-    _describe_sets(rows, width, percent).write.parquet(path)
-    sets = spark.read.parquet(path)
+    levels = spark.sparkContext.broadcast(shingle_levels(rows, width))
+    sets = _written(spark, _describe_sets(rows, width, percent, levels), "shingle-sets")
     limit = _boundary(sets, largest_small_set(percent))
 
-    subsets = sets.filter(F.col("size").between(1, limit)).select(F.explode("subsets").alias("key"), "node")
-    families = connected_components(spark, _scan_lists(_list_parts_of(rows, width, percent, limit).union(subsets)))
+    size = F.col("size")
+    subsets = sets.filter(size.between(1, limit)).select(F.explode("subsets").alias("key"), F.lit(0).cast("long").alias("size"), "node")
+    lists = sets.filter(size * 100 >= percent * (limit + 1)).select(F.explode("lists").alias("key"), "size", "node")
+    families = connected_components(spark, _scan_lists(lists.union(subsets), percent))
 
     # One document stands for each set; its text gives the shingles once more.
     chosen = sets.join(families, "node").groupBy("node", "component").agg(F.min("id").alias("chosen"), F.max("size").alias("size"))
+    chosen = _written(spark, chosen, "families")
     per_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.floor(F.lit(_BLOCK_SHINGLES) / F.max("size")))).cast("int")
-    blocks = chosen.groupBy("component").agg(F.ceil(F.count("*") / per_block).cast("int").alias("blocks"))
+    blocks = _written(spark, chosen.groupBy("component").agg(F.ceil(F.count("*") / per_block).cast("int").alias("blocks")), "blocks")
     chosen = chosen.join(blocks, "component").select(
         "chosen", "node", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
     )
@@ -356,7 +352,8 @@ def near_copy_groups(
     components = connected_components(spark, _compare_families(pairs, percent))
 
     labelled = sets.select("id", "size", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.filter("size > 0").groupBy(F.col("component").alias("group")).agg(F.min("id").alias("first"))
+    smallest = labelled.filter("size > 0").groupBy(F.col("component").alias("group")).agg(F.min("id").alias("first"), F.count("*").alias("members"))
+    smallest = _written(spark, smallest.filter("members > 1").drop("members"), "groups")
     in_group = (F.col("component") == F.col("group")) & (F.col("size") > 0)
     return labelled.join(smallest, in_group, "left").select(
         F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")

@@ -7,7 +7,7 @@ import pytest
 
 from tessera.llm import near_copies
 from tessera.llm.components import connected_components
-from tessera.llm.near_copies import drop_near_copies, largest_small_set, list_parts, near_copy_groups
+from tessera.llm.near_copies import drop_near_copies, largest_small_set, near_copy_groups
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -69,24 +69,32 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, percent, block):
 @pytest.mark.parametrize("percent", [80, 90, 95])
 def test_linked_sets_have_a_key_in_common(percent):
     rng = np.random.default_rng(percent)
-    for _ in range(3000):
+    for trial in range(3000):
         common = int(rng.integers(1, 150))
         most = common * (100 - percent) // percent
         left = int(rng.integers(0, most + 1))
         pool = rng.integers(0, 1 << 63, common + most, dtype=np.int64).astype(np.uint64) * np.uint64(2)
         a, b = pool[: common + left], np.concatenate([pool[:common], pool[common + left :]])
         values, offsets = np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)])
-        kinds = [near_copies._part_keys(values, offsets, percent)]
+        levels = rng.integers(0, 3, 1 << near_copies._TABLE_BITS).astype(np.uint8) if trial % 100 == 0 else levels
+        kinds = [near_copies._list_keys(values, offsets, percent, levels)]
         if max(len(a), len(b)) <= largest_small_set(percent):
             kinds.append(near_copies._subset_keys(values, offsets))
         for keys, rows in kinds:
             assert set(keys[rows == 0].tolist()) & set(keys[rows == 1].tolist())
 
 
-def test_parts_outnumber_differences():
-    for percent in (80, 90):
-        _, differ, parts = list_parts(percent)
-        assert (parts > differ).all()
+def test_lists_part_where_sizes_differ_too_much(spark):
+    entries = [(1, 10, 7), (1, 11, 8), (1, 13, 9), (1, 14, 9), (1, 20, 10), (1, 21, 11), (2, 10, 12)]
+    table = spark.createDataFrame(entries, "key long, size long, node long")
+    links = {(r["a"], r["b"]) for r in near_copies._scan_lists(table, 80).collect()}
+    assert links == {(7, 8), (7, 9), (10, 11)}
+
+
+def test_levels_count_every_document(spark):
+    rows = [(f"alpha beta gamma {i}",) for i in range(300)]
+    levels = near_copies.shingle_levels(spark.createDataFrame(rows, "text string").repartition(3), 3)
+    assert sorted(levels[levels > 0].tolist())[-2:] == [8, int(8 * np.log2(301))]
 
 
 def test_components_of_long_paths(spark):
