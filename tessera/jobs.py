@@ -430,33 +430,33 @@ def project_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_stage_prices(spark: SparkSession, root: str) -> DataFrame:
     """Stage the monthly price file as a stream; return the staged rows."""
-    from tessera.streaming.jobs import stage_price_stream
+    from tessera.streaming.jobs import stage_price_stream, table_pattern
 
     work = scratch_path(spark, "price-stream")
     schema = _raw(spark, root, "crsp_monthly").schema
     return stage_price_stream(
-        spark, root, schema, f"{work}/table", f"{work}/checkpoint", file_glob="crsp_monthly.parquet"
+        spark, table_pattern(root, "crsp_monthly"), schema, f"{work}/table", f"{work}/checkpoint"
     )
 
 
 def stream_identifier_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the end-date identifier snapshot from a stream of dated codes."""
-    from tessera.streaming.jobs import identifier_snapshot_stream
+    from tessera.streaming.jobs import identifier_snapshot_stream, table_pattern
 
     work = scratch_path(spark, "snapshot-stream")
     schema = _raw(spark, root, "crsp_hist_codes").schema
     return identifier_snapshot_stream(
-        spark, root, schema, f"{work}/table", f"{work}/checkpoint", file_glob="crsp_hist_codes.parquet"
+        spark, table_pattern(root, "crsp_hist_codes"), schema, f"{work}/table", f"{work}/checkpoint"
     )
 
 
 def stream_clean_panel(spark: SparkSession, root: str) -> DataFrame:
     """Maintain the cleaned panel while monthly prices arrive as a stream."""
-    from tessera.streaming.jobs import clean_panel_stream
+    from tessera.streaming.jobs import clean_panel_stream, table_pattern
 
     work = scratch_path(spark, "panel-stream")
     tables = load_sources(spark, root)
     schema = _raw(spark, root, "crsp_monthly").schema
     return clean_panel_stream(
-        spark, root, schema, tables, f"{work}/staged", f"{work}/checkpoint", file_glob="crsp_monthly.parquet"
+        spark, table_pattern(root, "crsp_monthly"), schema, tables, f"{work}/staged", f"{work}/checkpoint"
     )

@@ -36,11 +36,16 @@ def _window(partition_by: Sequence[str], order_cols: Sequence[str]):
 
 
 def _join_back(df: DataFrame, filled: DataFrame, key_cols: Sequence[str], replaced: Sequence[str]) -> DataFrame:
-    """Attach ``filled`` (keyed by ``__pre_<key>``) to every row of ``df``."""
-    cond = None
-    for c in key_cols:
-        eq = F.col(c).eqNullSafe(F.col(_KEY + c))
-        cond = eq if cond is None else cond & eq
+    """Attach ``filled`` (keyed by ``__pre_<key>``) to every row of ``df``.
+
+    Rows are shuffled and sorted on one hash of the key columns. The columns
+    themselves are compared after that, as structs that are neither smaller nor
+    larger, which NULLs pass and Spark doesn't turn into further join keys.
+    """
+    own = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    other = F.struct(*[F.col(_KEY + c).alias(f"k{i}") for i, c in enumerate(key_cols)])
+    same_hash = F.xxhash64(*key_cols) == F.xxhash64(*[_KEY + c for c in key_cols])
+    cond = same_hash & (own <= other) & (own >= other)
     renamed = filled.select(
         *[F.col(_KEY + c) for c in key_cols], *[F.col(c).alias("__new_" + c) for c in replaced]
     )

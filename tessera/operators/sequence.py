@@ -13,50 +13,30 @@ def number_rows(
     partition_by: Sequence[str],
     order_by: Sequence[str],
     name: str = "row_number",
-    partitions: int | None = None,
 ) -> DataFrame:
     """Add a 1-based row number per group in ``order_by`` order (NULLs first).
 
-    The rows are range-partitioned on (group, order columns), as a global
-    sort would be, so a group holding a large share of all rows is spread
-    over consecutive range partitions by its order values instead of being
-    sorted in one task. Each row is numbered inside its (range partition,
-    group) slice, and the slice is offset by the group's row count in
-    earlier range partitions; those counts are one row per slice. Only rows
-    equal in the group and every order column always share a slice, and
-    such rows may swap numbers.
-
-    ``partitions`` is the number of range partitions (by default
-    ``spark.sql.shuffle.partitions``). The slice counts and the numbered
-    rows read the same range exchange, which Spark evaluates once and
-    reuses, so both see the same partition of every row.
+    Rows are numbered among those that share the group and the first order
+    column, and the group's row count at earlier values of that column is
+    added. So a group holding a large share of all rows is spread over tasks
+    by its first order column (for prices, the date), and a window over the
+    whole group only sees one row per value of it. Rows equal in the group and
+    every order column may swap numbers. Other columns have no influence.
     """
     partition_by, order_by = list(partition_by), list(order_by)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in order_by]
-    ranged = df.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in partition_by], *order).withColumn(
-        "__part", F.spark_partition_id()
-    )
-    within = Window.partitionBy("__part", *partition_by).orderBy(*order)
-    local = ranged.withColumn("__in_slice", F.row_number().over(within))
+    first = order_by[0]
+    # A struct is never NULL, so NULL groups and values join like any other.
+    part = F.struct(*[F.col(c) for c in dict.fromkeys([*partition_by, first])])
+    within = Window.partitionBy("__slice").orderBy(*[F.col(c).asc_nulls_first() for c in order_by])
     earlier = (
-        Window.partitionBy(*partition_by)
-        .orderBy("__part")
+        Window.partitionBy(*[F.col("__at")[c] for c in partition_by])
+        .orderBy(F.col("__at")[first].asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = (
-        ranged.groupBy("__part", *partition_by)
-        .count()
-        .select(
-            F.col("__part").alias("__o_part"),
-            *[F.col(c).alias("__o_" + c) for c in partition_by],
-            F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__offset"),
-        )
+        df.groupBy(part.alias("__at")).count().select("__at", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__offset"))
     )
-    cond = F.col("__part") == F.col("__o_part")
-    for c in partition_by:
-        cond = cond & F.col(c).eqNullSafe(F.col("__o_" + c))
-    joined = local.join(offsets, cond, "inner")
-    return joined.select(
-        *df.columns, (F.col("__offset") + F.col("__in_slice")).cast("int").alias(name)
+    numbered = df.withColumn("__slice", part).withColumn("__in_slice", F.row_number().over(within))
+    return numbered.join(offsets, F.col("__slice") == F.col("__at")).select(
+        *[df[c] for c in df.columns], (F.col("__offset") + F.col("__in_slice")).cast("int").alias(name)
     )

@@ -25,28 +25,37 @@ def build_datasets(
     end: dt.date = schemas.SAMPLE_END,
     snapshot_date: dt.date = schemas.SNAPSHOT_DATE,
 ) -> DataFrame:
-    """Run the job and return one row per export: name, path, rows read back.
+    """Run the chosen steps and return one row per export: name, path, rows read back.
 
     With ``stage`` the sources are first staged under ``out_root/staged``
     (skipping tables already staged from the same source) and both exports
     are built from the staged copies; otherwise straight from ``sources``.
-    The cleaned panel goes to ``out_root/panel_csv`` and the snapshot to
-    ``out_root/tickers_csv``, each a CSV dataset with a header row.
+    Staging alone returns one row per staged table instead.
+
+    Every run writes to new folders, ``out_root/panel_csv/<run>`` and
+    ``out_root/tickers_csv/<run>``, so a rerun leaves older exports and their
+    readers alone. Runs are named by time: the last folder with a ``_SUCCESS``
+    file is the newest complete export. Raises ValueError if no step is chosen.
     """
+    if not (stage or build_panel or build_snapshot):
+        raise ValueError("choose at least one of stage, build_panel and build_snapshot")
+    run = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     if stage:
         staged_root = f"{out_root}/staged"
-        ingest.ingest_sources(spark, sources, staged_root, fingerprints=fingerprints)
+        staged = ingest.ingest_sources(spark, sources, staged_root, fingerprints=fingerprints)
+        if not (build_panel or build_snapshot):
+            return staged.select(F.col("table").alias("export"), F.concat(F.lit(f"{staged_root}/"), "table").alias("path"), "rows")
         tables = {t: staging.scan_table(spark, staged_root, t) for t in sources}
     else:
         tables = {t: ingest.staged_form(df, t) for t, df in sources.items()}
     parts = []
     if build_panel:
         panel = build_clean_panel(tables, start, end)
-        path = export.export_csv(panel, f"{out_root}/panel_csv")
+        path = export.export_csv(panel, f"{out_root}/panel_csv/{run}")
         parts.append(_summary(spark, "panel", path, panel))
     if build_snapshot:
         snap = identifier_snapshot(tables["crsp_hist_codes"], snapshot_date)
-        path = export.export_csv(snap, f"{out_root}/tickers_csv")
+        path = export.export_csv(snap, f"{out_root}/tickers_csv/{run}")
         parts.append(_summary(spark, "tickers", path, snap))
     out = parts[0]
     for p in parts[1:]:

@@ -22,6 +22,8 @@ CSV_OPTIONS: dict[str, str] = {
 
 
 _MISSING_MARKER = "\u0000"
+# A file whose values may hold line breaks is read by one task, so it must not grow with the data.
+MAX_FILE_ROWS = 1_000_000
 
 
 def export_csv(df: DataFrame, path: str) -> str:
@@ -30,7 +32,7 @@ def export_csv(df: DataFrame, path: str) -> str:
     Spark writes in parallel, one part file per partition; no index column
     is added. The folder must not exist yet.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_ROWS).csv(path)
     return path
 
 
@@ -39,7 +41,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # An unquoted empty field is missing; a quoted one is an empty string.
     # The reader maps unquoted empty fields to ``nullValue`` before turning
     # that value into NULL, so it gets a marker no real field can equal.
-    opts = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _MISSING_MARKER}
+    opts = {**CSV_OPTIONS, "emptyValue": "", "nullValue": _MISSING_MARKER, "multiLine": "true"}
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
@@ -47,8 +49,9 @@ def write_partitioned_by_year(df: DataFrame, path: str, date: str = "date", colu
     """Write ``df`` as Parquet partitioned by the calendar year of ``date``.
 
     Rows are clustered by year before writing so each task writes few
-    files; readers filtering on the year prune whole folders.
+    files, and Spark splits large years over several tasks; readers
+    filtering on the year prune whole folders.
     """
     with_year = df.withColumn(column, F.year(date).cast("int"))
-    with_year.repartition(column).write.mode("errorifexists").partitionBy(column).parquet(path)
+    with_year.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path

@@ -131,8 +131,12 @@ def validate_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, parts)
 
 
-def rejection_reason(df: DataFrame, table: str) -> Column:
-    """The first validation rule a row breaks, or NULL for a valid row."""
+def rejection_reason(df: DataFrame, table: str, earliest: dt.date = EARLIEST_DATE, latest: dt.date = LATEST_DATE) -> Column:
+    """The first validation rule a row breaks, or NULL for a valid row.
+
+    Dates must lie between ``earliest`` and ``latest``, except the end of a
+    validity interval, for which vendors also write a date far ahead.
+    """
     rules: list[tuple[Column, str]] = []
     for c in REQUIRED_COLUMNS.get(table, ()):
         rules.append((F.col(c).isNull(), f"missing_{c}"))
@@ -140,7 +144,9 @@ def rejection_reason(df: DataFrame, table: str) -> Column:
         rules.append((~F.col("gvkey").rlike(r"^[0-9]{6}$"), "malformed_gvkey"))
     for c in df.columns:
         if df.schema[c].dataType.typeName() == "date":
-            rules.append((~F.col(c).between(F.lit(EARLIEST_DATE), F.lit(LATEST_DATE)), f"implausible_{c}"))
+            open_end = c == INTERVALS.get(table, ("", ""))[1]
+            plausible = F.col(c) >= F.lit(earliest) if open_end else F.col(c).between(F.lit(earliest), F.lit(latest))
+            rules.append((~plausible, f"implausible_{c}"))
     if table in INTERVALS:
         lo, hi = INTERVALS[table]
         rules.append((F.col(lo) > F.col(hi), "reversed_interval"))
@@ -156,6 +162,8 @@ def quarantine_bad_rows(
     sources: Mapping[str, DataFrame],
     stage_root: str,
     quarantine_root: str,
+    earliest: dt.date = EARLIEST_DATE,
+    latest: dt.date = LATEST_DATE,
 ) -> DataFrame:
     """Stage rows that pass validation; set the others aside with their reason.
 
@@ -168,7 +176,7 @@ def quarantine_bad_rows(
     parts = []
     for table, df in sources.items():
         typed = staged_form(df, table)
-        flagged = typed.withColumn("reason", rejection_reason(typed, table))
+        flagged = typed.withColumn("reason", rejection_reason(typed, table, earliest, latest))
         stage_table(flagged.where(F.col("reason").isNull()).drop("reason"), stage_root, table)
         stage_table(flagged.where(F.col("reason").isNotNull()), quarantine_root, table)
         good = scan_table(spark, stage_root, table).agg(F.count(F.lit(1)).alias("staged_rows"))

@@ -1,8 +1,8 @@
 """Structured Streaming versions of staging, the snapshot and the panel.
 
-Sources are file streams: Parquet files landing in a folder, optionally
-narrowed to file names matching a glob;
-every query runs with a checkpoint, so a stopped job restarted on the same
+Sources are file streams: the Parquet files of a table's folder, or a single
+file named by a pattern (:func:`table_pattern` gives one that fits both). Every
+query runs with a checkpoint, so a stopped job restarted on the same
 checkpoint resumes after the last committed batch: nothing is lost or
 repeated. ``available_now`` processes what has landed and stops, which is
 how a scheduled refresh runs; leave it off to run continuously.
@@ -24,13 +24,18 @@ from tessera.sources import staging
 from tessera.sources.readers import nan_to_null
 
 
-def _reader(spark: SparkSession, schema: StructType, max_files: int | None, file_glob: str | None):
-    """A file-stream reader over a folder; ``file_glob`` picks the file names to read."""
+def table_pattern(root: str, table: str) -> str:
+    """A path pattern for a stream over a table, whether it is one Parquet file or a folder of part files.
+
+    Spark takes a plain path for a folder; a pattern may match either.
+    """
+    return f"{root}/{{{table}}}.parquet"
+
+
+def _reader(spark: SparkSession, schema: StructType, max_files: int | None):
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader
 
 
@@ -38,7 +43,11 @@ def _run(writer, available_now: bool, timeout_s: float | None):
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
+            query.stop()
+            raise TimeoutError(f"the stream did not finish within {timeout_s} s; rerun it on the same checkpoint to go on")
     return query
 
 
@@ -49,7 +58,6 @@ def stage_price_stream(
     table_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     available_now: bool = True,
     timeout_s: float | None = None,
 ) -> DataFrame:
@@ -59,7 +67,7 @@ def stage_price_stream(
     batch replayed after a restart is never written twice, and readers of
     ``table_path`` see only committed batches. Returns the staged table.
     """
-    reader = _reader(spark, schema, max_files_per_trigger, file_glob)
+    reader = _reader(spark, schema, max_files_per_trigger)
     rows = nan_to_null(reader.parquet(source))
     writer = rows.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     _run(writer.outputMode("append"), available_now, timeout_s)
@@ -74,7 +82,6 @@ def identifier_snapshot_stream(
     checkpoint: str,
     day: dt.date = schemas.SNAPSHOT_DATE,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     available_now: bool = True,
     timeout_s: float | None = None,
 ) -> DataFrame:
@@ -85,8 +92,8 @@ def identifier_snapshot_stream(
     or a later one, adds nothing. The state holds one entry per distinct
     triple of a single day.
     """
-    reader = _reader(spark, schema, max_files_per_trigger, file_glob)
-    snap = identifier_snapshot(reader.parquet(source), day).dropDuplicates(["ticker", "cusip", "date"])
+    reader = _reader(spark, schema, max_files_per_trigger)
+    snap = identifier_snapshot(reader.parquet(source), day)
     writer = snap.writeStream.format("parquet").option("path", table_path).option("checkpointLocation", checkpoint)
     _run(writer.outputMode("append"), available_now, timeout_s)
     return spark.read.parquet(table_path)
@@ -100,7 +107,6 @@ def clean_panel_stream(
     stage_root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
     available_now: bool = True,
     timeout_s: float | None = None,
 ) -> DataFrame:
@@ -114,7 +120,7 @@ def clean_panel_stream(
     rows are unchanged, since the panel is built security by security.
     Returns the current panel.
     """
-    reader = _reader(spark, schema, max_files_per_trigger, file_glob)
+    reader = _reader(spark, schema, max_files_per_trigger)
     stream = nan_to_null(reader.parquet(source))
     price_schema = nan_to_null(spark.createDataFrame([], schema)).schema
 

@@ -90,8 +90,10 @@ def test_lag_matches_brute_force(spark, data, match_year):
 @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 @given(rows)
 def test_forward_fill_idempotent_and_local(spark, data):
+    # A column that isn't filled numbers the rows, so the second fill sees them in the first one's order.
+    data = [(*row[:-1], float(i)) for i, row in enumerate(data)]
     df = spark.createDataFrame(data, SCHEMA)
-    order = ["date", "gvkey", "rdq", "atq", "niq"]
+    order = ["date", "niq"]
     once = forward_fill(df, ["permno"], order, ["gvkey", "atq"])
     twice = forward_fill(once, ["permno"], order, ["gvkey", "atq"])
     assert once.count() == len(data)
@@ -150,7 +152,7 @@ def test_number_rows_spreads_a_hot_group(spark):
     data += [(1, dt.date(2000, 5, 28), None)] * 3 + [(None, dt.date(2000, 1, 28), 1.0), (None, None, None)]
     data += [(2, dt.date(2001, 1, 28), 2.0), (2, None, 0.0)]
     df = spark.createDataFrame(data, "permno bigint, date date, atq double").repartition(5)
-    numbered = number_rows(df, ["permno"], ["date", "atq"], partitions=4)
+    numbered = number_rows(df, ["permno"], ["date", "atq"])
     out = numbered.collect()
     assert len(out) == len(data)
     by = defaultdict(list)
@@ -160,4 +162,18 @@ def test_number_rows_spreads_a_hot_group(spark):
         assert sorted(r.row_number for r in rs) == list(range(1, len(rs) + 1))
         keys = [(_nf(r.date), _nf(r.atq)) for r in sorted(rs, key=lambda r: r.row_number)]
         assert keys == sorted(keys)
-    assert "ReusedExchange" in numbered._jdf.queryExecution().executedPlan().toString()
+    # The rows are dealt by security and date, never by security alone.
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(__slice" in plan
+
+
+def test_number_rows_is_exact_with_extra_columns(spark):
+    n = 300_000
+    df = spark.range(n).selectExpr(
+        "if(id % 3 = 0, 1, id % 1000) AS permno", "date_add(DATE'1990-01-31', int(id * 7919 % 9000)) AS date",
+        "id * 31 % 977 AS atq", "repeat(string(id), 3) AS note",
+    )
+    out = number_rows(df, ["permno"], ["date", "atq"])
+    wrong = out.groupBy("permno").agg(F.count("*").alias("n"), F.countDistinct("row_number").alias("d"), F.max("row_number").alias("m"))
+    assert wrong.filter("n <> d OR n <> m").count() == 0
+    assert out.columns == [*df.columns, "row_number"]
