@@ -23,10 +23,10 @@ from tessera.operators.joins import interval_join, period_join, lookup_join, equ
 from tessera.operators.sequence import number_rows
 from tessera.plans import diagnostics as diag
 from tessera.plans import panel as P
-from tessera.plans import timing
+from tessera.plans import accounts, returns, timing
 from tessera.session import scratch_path
-from tessera.sources import export, ingest, staging
-from tessera.sources.readers import load_raw, load_sources, read_table
+from tessera.sources import export, ingest, remote, staging
+from tessera.sources.readers import load_raw, load_sources, read_table, table_path
 
 CUSTOM_WINDOW = (dt.date(1990, 1, 1), dt.date(2009, 12, 31))
 CUSTOM_SNAPSHOT_DATE = dt.date(2000, 6, 30)
@@ -66,6 +66,12 @@ def ingest_sources(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_sources(spark, raw, scratch_path(spark, "ingest"), fingerprints=prints)
 
 
+def extract_remote_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Pull the eight tables by their remote names, in slices, from the copies in the folder."""
+    paths = {".".join(names): table_path(root, table) for table, names in schemas.REMOTE_NAMES.items()}
+    return remote.extract_remote_sources(spark, remote.folder_reader(spark, paths), scratch_path(spark, "remote"))
+
+
 def ingest_sources_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """As :func:`ingest_sources`, removing whole-row repeats before staging."""
     raw = load_raw(spark, root)
@@ -333,6 +339,57 @@ def annual_timing_aligned(spark: SparkSession, root: str) -> DataFrame:
     return timing.annual_timing_aligned(load_sources(spark, root))
 
 
+# ---- return and accounts studies -----------------------------------------------
+
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write an intermediate table that is read several times and open it again."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _security_months(tables) -> DataFrame:
+    return _stored(returns.security_months(tables), "security-months")
+
+
+def panel_returns_by_size(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly value-weighted returns by market-capitalisation decile."""
+    return returns.returns_by_size(_security_months(load_raw(spark, root)))
+
+
+def size_value_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly market, size and value factor returns, from book equity already announced."""
+    tables = load_raw(spark, root)
+    valued = returns.with_book_equity(_security_months(tables), tables["comp_quarter"])
+    return returns.size_value_factors(_stored(valued, "valued-months"))
+
+
+def return_predictor_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Whether size, value and momentum predict returns: means of monthly cross-sectional slopes."""
+    tables = load_raw(spark, root)
+    months = _security_months(tables)
+    valued = returns.with_book_equity(months, tables["comp_quarter"])
+    return returns.return_predictor_regressions(returns.with_momentum(valued, months))
+
+
+def rolling_market_beta(spark: SparkSession, root: str) -> DataFrame:
+    """Each security's market beta from its last sixty months of returns, for every month."""
+    return returns.rolling_market_beta(_security_months(load_raw(spark, root)))
+
+
+def earnings_surprise_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Returns in the six months after earnings announcements, by size of the surprise."""
+    tables = load_raw(spark, root)
+    months = _security_months(tables)
+    events = returns.surprise_events(tables["comp_quarter"], tables["ccm_linking_table"], months)
+    return returns.earnings_surprise_drift(_stored(events, "surprises"), months)
+
+
+def quarterly_cash_flows(spark: SparkSession, root: str) -> DataFrame:
+    """Single-quarter and trailing-year cash flow items from the year-to-date ones."""
+    return accounts.quarterly_cash_flows(_raw(spark, root, "comp_quarter"))
+
+
 # ---- data checks -------------------------------------------------------------
 
 def bank_rdq_mismatch(spark: SparkSession, root: str) -> DataFrame:

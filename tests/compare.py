@@ -27,7 +27,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        # Sums of many large values differ in their last digits with the order of adding.
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, dt.datetime):
         return v.date()
     if isinstance(v, bool):
@@ -47,6 +48,11 @@ def spark_rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def _close(a, b) -> bool:
+    """Whether rows differ only in last digits that fall on either side of a rounding step."""
+    return all(x == y or (isinstance(x, float) and isinstance(y, float) and math.isclose(x, y, rel_tol=1e-11, abs_tol=1.1e-6)) for x, y in zip(a, b))
+
+
 def diff(spark_df, root: str, sql: str) -> str | None:
     """None when equal as multisets (columns by name), else a short description."""
     cols, expected = duck_rows(root, sql)
@@ -60,6 +66,9 @@ def diff(spark_df, root: str, sql: str) -> str | None:
 
     ca, cb = Counter(a), Counter(b)
     only_a, only_b = ca - cb, cb - ca
+    left, right = (sorted(c.elements(), key=_key) for c in (only_a, only_b))
+    if len(left) == len(right) and all(map(_close, left, right)):
+        return None
     return (
         f"rows spark={len(a)} sql={len(b)}; only in spark {sum(only_a.values())}: {list(only_a)[:2]}; "
         f"only in sql {sum(only_b.values())}: {list(only_b)[:2]}"

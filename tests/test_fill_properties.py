@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
-from tessera.operators.asof import asof_lookup
+from tessera.operators.asof import attach_latest, latest_before_month
 from tessera.operators.fill import forward_fill, lag_fundamentals
 from tessera.operators.sequence import number_rows
 
@@ -118,7 +118,7 @@ def test_number_rows_matches_sorting(spark, data):
         assert keys == sorted(keys)
 
 
-def test_asof_lookup_strict_and_ties(spark):
+def test_latest_event_before_the_month_with_ties(spark):
     left = spark.createDataFrame(
         [("A", dt.date(2000, 3, 31)), ("A", dt.date(2000, 3, 31)), ("A", dt.date(2000, 2, 29)), ("B", dt.date(2000, 3, 31)), (None, dt.date(2000, 3, 31))],
         "k string, date date",
@@ -133,7 +133,8 @@ def test_asof_lookup_strict_and_ties(spark):
         ],
         "k string, rdq date, v double",
     )
-    out = asof_lookup(left, right, "k", "k", F.trunc("date", "month"), "rdq", ["rdq", "v"], tie_break=[F.col("v")])
+    latest = latest_before_month(right, "k", "rdq", ["rdq", "v"], dt.date(2000, 1, 1), dt.date(2000, 3, 31), tie_break=[F.col("v")])
+    out = attach_latest(left, latest, "k", "date", salt=["date"])
     got = sorted((r.k or "", r.date, r.rdq, r.v) for r in out.collect())
     assert got == sorted(
         [
