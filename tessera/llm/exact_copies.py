@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.large_groups import join_groups
 from tessera.llm.text_columns import lower_ascii
 from tessera.session import scratch_path
 
@@ -16,13 +17,20 @@ def text_hash(text: Column) -> Column:
     return F.sha2(lower_ascii(text), 256)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose texts are equal once A-Z is lower-cased, null counting as empty.
 
     Refined step by step: only texts that share their length with another are
     compared by a hash of their beginning, and only those that share this too
-    are hashed in full. The groups are counted before they are shuffled, so a
-    text that a third of all rows repeat is as cheap as any other.
+    are hashed in full. Groups are counted before they are shuffled, and the
+    rows of large ones are never brought together, so a text that a third of
+    all rows repeat is as cheap as any other.
 
     Returns one row per input row: the id, ``keep_id`` (the largest id of the
     group), ``group_size`` and ``kept`` (whether this is the row that stays).
@@ -35,24 +43,23 @@ def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str
         F.octet_length(F.coalesce("text", F.lit(""))).alias("length"),
         F.xxhash64(lower_ascii(F.substring("text", 1, PREFIX_CHARS))).alias("prefix"),
     ]
-    path = scratch_path(spark, "text-shapes")
-    rows.select("id", *shape).write.parquet(path)
-    shapes = spark.read.parquet(path)
-
-    same_length = shapes.groupBy("length").count().filter("count > 1").select("length")
-    same_start = shapes.join(same_length, "length", "left_semi").groupBy("length", "prefix").count().filter("count > 1").select("length", "prefix")
-    suspects = shapes.join(same_start, ["length", "prefix"], "left_semi").select(F.col("id").alias("suspect")).distinct()
-
-    path = scratch_path(spark, "text-hashes")
-    (
-        rows.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi")
-        .select("id", *shape, text_hash(F.col("text")).alias("hash"))
-        .write.parquet(path)
+    shapes = _stored(spark, rows.select("id", *shape), "text-shapes")
+    total = shapes.count()
+
+    starts = shapes.groupBy("length", "prefix").agg(F.count("*").alias("members"))
+    same_length = starts.groupBy("length").agg(F.sum("members").alias("texts")).filter("texts > 1").select("length")
+    same_start = _stored(spark, starts.join(same_length, "length", "left_semi").filter("members > 1"), "text-starts")
+    suspects = join_groups(shapes, same_start, ["length", "prefix"], "members", total).select(F.col("id").alias("suspect")).distinct()
+
+    hashes = _stored(
+        spark,
+        rows.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi").select("id", *shape, text_hash(F.col("text")).alias("hash")),
+        "text-hashes",
     )
-    hashes = spark.read.parquet(path)
     groups = hashes.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
+    groups = _stored(spark, groups, "text-groups")
     copies = (
-        hashes.join(groups, "hash")
+        join_groups(hashes, groups, ["hash"], "group_size", total)
         .groupBy(F.col("id").alias("copy"), F.col("length").alias("copy_length"), F.col("prefix").alias("copy_prefix"))
         .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
     )

@@ -6,7 +6,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.llm import large_groups
 from tessera.llm.exact_copies import drop_exact_copies, find_exact_copies, text_hash
+from tessera.llm.large_groups import join_groups
 from tessera.llm.mixing import count_copies, mix_documents
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -29,6 +31,15 @@ def test_texts_that_differ_late_are_no_copies(spark):
     assert {r["doc_id"]: r["keep_id"] for r in find_exact_copies(spark, table).collect()} == {1: 3, 2: 2, 3: 3}
 
 
+def test_large_and_small_groups_join_alike(spark, monkeypatch):
+    rows = spark.createDataFrame([(i, min(i % 7, 3)) for i in range(70)], "id long, k long")
+    groups = rows.groupBy("k").agg(F.count("*").alias("members")).where("k > 0")
+    want = sorted(map(tuple, rows.join(groups, "k").collect()))
+    for most in (1, 5, 10_000):
+        monkeypatch.setattr(large_groups, "MAX_LARGE_GROUPS", most)
+        assert sorted(map(tuple, join_groups(rows, groups, ["k"], "members", 70).select("k", "id", "members").collect())) == want
+
+
 def test_text_hash(documents, rows):
     got = {r[0]: r[1] for r in documents.select("doc_id", text_hash(F.col("text"))).collect()}
     assert got == {i: hashlib.sha256((t or "").translate(LOWER).encode()).hexdigest() for i, t, *_ in rows}
