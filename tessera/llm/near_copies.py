@@ -18,6 +18,7 @@ to scan come to the lowest cost on the data at hand.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -284,6 +285,34 @@ def _compare_families(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(compare, "a long, b long")
 
 
+def _place_in_blocks(chosen: DataFrame, percent: int) -> DataFrame:
+    """Give every set (component, node, chosen, size) its block, and the first and last block to compare it with.
+
+    A family that is too large for one block is parted into bands of size, so
+    wide that linked sets are in the same band or in neighbouring ones, and
+    each band into blocks. Only the blocks of these bands meet.
+    """
+    fits = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.floor(F.lit(_BLOCK_SHINGLES) / F.max("size"))))
+    large = chosen.groupBy("component").agg((F.count("*") > fits).alias("large")).filter("large")
+    # Slightly wider than the largest ratio of linked sizes, so that rounding can't part them further.
+    width = math.log(100 / percent) + 1e-6
+    band = F.when(F.col("large"), F.floor(F.log("size") / width)).otherwise(F.lit(0))
+    banded = chosen.join(large, "component", "left").withColumn("band", band).drop("large")
+    in_order = Window.partitionBy("component").orderBy("band")
+    bands = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / fits).alias("blocks")).withColumn("end", F.sum("blocks").over(in_order))
+    above = F.when(F.lead("band").over(in_order) == F.col("band") + 1, F.lead("blocks").over(in_order)).otherwise(0)
+    below = F.when(F.lag("band").over(in_order) == F.col("band") - 1, F.lag("blocks").over(in_order)).otherwise(0)
+    bands = bands.withColumns({"start": F.col("end") - F.col("blocks"), "above": above, "below": below})
+    return banded.join(bands, ["component", "band"]).select(
+        "chosen",
+        "node",
+        F.col("component").alias("family"),
+        (F.col("start") - F.col("below")).cast("int").alias("first"),
+        (F.col("end") + F.col("above") - 1).cast("int").alias("last"),
+        (F.col("start") + F.pmod(F.xxhash64("node"), F.col("blocks"))).cast("int").alias("block"),
+    )
+
+
 def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     """The rows, written to the shared folder and read back, so that joins can split the hot keys of what was a group."""
     path = scratch_path(spark, name)
@@ -327,25 +356,23 @@ def near_copy_groups(
     # One document stands for each set; its text gives the shingles once more.
     chosen = sets.join(families, "node").groupBy("node", "component").agg(F.min("id").alias("chosen"), F.max("size").alias("size"))
     chosen = _written(spark, chosen, "families")
-    per_block = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.floor(F.lit(_BLOCK_SHINGLES) / F.max("size")))).cast("int")
-    blocks = _written(spark, chosen.groupBy("component").agg(F.ceil(F.count("*") / per_block).cast("int").alias("blocks")), "blocks")
-    chosen = chosen.join(blocks, "component").select(
-        "chosen", "node", F.col("component").alias("family"), "blocks", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    )
+    placed = _written(spark, _place_in_blocks(chosen, percent), "blocks")
+
+    kept = ["family", "first", "last", "block", "node"]
 
     def take_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             values, offsets = shingle_sets(batch.column("text"), width)
             data = [values[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("family", "blocks", "block", "node")), pa.array(data, pa.binary())], names=["family", "blocks", "block", "node", "shingles"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(data, pa.binary())], names=[*kept, "shingles"])
 
     found = (
-        rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen")))
-        .select("text", "family", "blocks", "block", "node")
-        .mapInArrow(take_sets, "family long, blocks int, block int, node long, shingles binary")
+        rows.join(placed, F.col("id").eqNullSafe(F.col("chosen")))
+        .select("text", *kept)
+        .mapInArrow(take_sets, "family long, first int, last int, block int, node long, shingles binary")
     )
     block = F.col("block")
-    pairs = found.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    pairs = found.withColumn("other", F.explode(F.sequence("first", "last"))).select(
         "family", F.least(block, "other").alias("row"), F.greatest(block, "other").alias("column"), "block", "node", "shingles"
     )
     pairs = pairs.repartition("family", "row", "column").sortWithinPartitions("family", "row", "column", "block")
