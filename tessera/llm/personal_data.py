@@ -37,6 +37,7 @@ _DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
 _NAME = r"[A-Za-z0-9-]{1,63}"
 _AT = re.compile(rf"{_OPEN}(?:at|@){_CLOSE}(?=[A-Za-z0-9])|(?<=[A-Za-z0-9]) at (?={_NAME}{_DOT}{_NAME})", re.I)
 _SIGN = re.compile(r"[(\[{<]\s?(?:at|@)\s?[)\]}>]")
+_POINT = re.compile(r"[(\[{<]\s?(?:dot|\.)\s?[)\]}>]| dot ")
 _DOTS = re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I)
 _DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
 _DIGITS = re.compile(rf"(?<![A-Za-z0-9]){_DIGIT}(?:[ -]{_DIGIT}){{6,}}(?![A-Za-z0-9])", re.I)
@@ -126,10 +127,11 @@ def find_disguised(text: str) -> list[list[tuple[int, int]]]:
     if not text.isascii() and not _PLAIN.keys().isdisjoint(set(text)):
         view.rewrite(_DISGUISED, lambda m: _PLAIN[m[0]])
     lower = view.text.lower()
-    if _SIGN.search(lower) or (" at " in lower and "dot" in lower):
+    dotted = _POINT.search(lower)
+    if _SIGN.search(lower) or (dotted and " at " in lower):
         view.rewrite(_AT, lambda m: "@")
-        if "@" in view.text:
-            view.rewrite(_DOTS, lambda m: ".")
+    if dotted:
+        view.rewrite(_DOTS, lambda m: ".")
     # Neighbours share a space, so at least half of a spelled number's words are counted here.
     spaced = lower.replace("-", " ")
     if sum(spaced.count(f" {word} ") for word in DIGIT_WORDS) > 1 and _DIGITS.search(view.text):

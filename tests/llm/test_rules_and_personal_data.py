@@ -51,6 +51,11 @@ def test_plain_identifiers_equal_the_stated_patterns():
     [
         ("write to jane.doe (at) example (dot) org now", "email", "jane.doe (at) example (dot) org"),
         ("it is jane at example dot org", "email", "jane at example dot org"),
+        ("mail jane@example[.]org today", "email", "jane@example[.]org"),
+        ("mail jane@example (dot) org today", "email", "jane@example (dot) org"),
+        ("mail jane at example[.]org today", "email", "jane at example[.]org"),
+        ("host 192[.]168[.]0[.]1 is up", "ip", "192[.]168[.]0[.]1"),
+        ("host 192 dot 168 dot 0 dot 1 is up", "ip", "192 dot 168 dot 0 dot 1"),
         ("jаne@exаmple.org", "email", "jаne@exаmple.org"),
         ("call +１ ５５５ ０１０ ９９９９", "phone", "+１ ５５５ ０１０ ９９９９"),
         ("card four one one one one one one one one one one one one one one one ok", "card", "four one one one one one one one one one one one one one one one"),
