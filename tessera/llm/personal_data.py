@@ -152,10 +152,14 @@ def find_disguised(text: str) -> list[list[tuple[int, int]]]:
 
 
 def personal_data_spans(text: str) -> tuple[list[list[tuple[int, int]]], list[list[tuple[int, int]]]]:
-    """Per kind, the plain identifiers, and these together with disguised ones that touch none of them."""
+    """Per kind, the plain identifiers, and these together with disguised ones that each touch none of them or reach beyond all that they touch."""
     base = find_identifiers(text)
     taken = [s for spans in base for s in spans]
-    more = [[s for s in spans if all(s[1] <= a or b <= s[0] for a, b in taken)] for spans in find_disguised(text)]
+
+    def is_new(start: int, end: int) -> bool:
+        return (start, end) not in taken and all(end <= a or b <= start or (start <= a and b <= end) for a, b in taken)
+
+    more = [[s for s in spans if is_new(*s)] for spans in find_disguised(text)]
     return base, [sorted(a + b) for a, b in zip(base, more, strict=True)]
 
 
@@ -170,7 +174,9 @@ def find_personal_data(documents: DataFrame, id_column: str = "doc_id", text_col
     Plain identifiers are found as they stand. Then a rewritten text is
     searched too, in which lookalike letters, other scripts' digits, spelled
     digits and disguised at and dot signs are undone; what it shows is mapped
-    back to the characters of the source.
+    back to the characters of the source. A disguised identifier may contain a
+    plain one, as where a lookalike letter cuts off the start of an address:
+    then both spans are given, and both count.
 
     Returns one row per input row: the id, the number of spans of each kind
     (``n_email``, ``n_ip``, ``n_card``, ``n_phone``), ``base_spans`` (the plain

@@ -68,6 +68,14 @@ def test_disguised_identifiers_keep_their_place(text, kind, part):
     assert write_spans(spans) == f"{kind}:{start}:{start + len(part)}"
 
 
+def test_disguised_identifier_around_a_plain_one():
+    # Made-up addresses; a Cyrillic letter or a disguised dot hides a part of each.
+    for text, plain in (("jаne@example.org", (2, 16)), ("jane@mail.example[.]org", (0, 17))):
+        base, spans = personal_data_spans(text)
+        assert base[0] == [plain]
+        assert spans == [sorted([plain, (0, len(text))]), [], [], []]
+
+
 def test_plain_prose_has_none():
     for text in ("We met at noon and put a dot on it.", "Look at example.com for one or two ideas", "Привет, как дела? 12 345", "²³ ½ é ß … １２"):
         assert personal_data_spans(text)[1] == [[], [], [], []]
