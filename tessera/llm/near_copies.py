@@ -32,6 +32,7 @@ from pyspark.sql.window import Window
 
 from tessera.llm.arrow_text import hash_words, mix, split_words, text_slices, window_hashes
 from tessera.llm.components import connected_components
+from tessera.llm.row_keys import ROW_KEY, with_row_keys
 from tessera.session import scratch_path
 
 BLOCK_SETS = 512
@@ -153,7 +154,7 @@ def _lists(keys: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
 
 
 def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broadcast) -> DataFrame:
-    """One row per document: the set's size, a hash of the whole set, and its keys of both kinds.
+    """One row per document: its row key and id, the set's size, a hash of the whole set, and its keys of both kinds.
 
     Of equal sets in one task only the first has keys, and only small sets have subsets.
     """
@@ -169,11 +170,11 @@ def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broad
             subsets = _subset_keys(*_choose(values, offsets, new & (sizes <= largest)))
             lists = _list_keys(*_choose(values, offsets, new), percent, levels.value)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes), pa.array(nodes), _lists(*subsets, len(sizes)), _lists(*lists, len(sizes))],
-                names=["id", "size", "node", "subsets", "lists"],
+                [batch.column(ROW_KEY), batch.column("id"), pa.array(sizes), pa.array(nodes), _lists(*subsets, len(sizes)), _lists(*lists, len(sizes))],
+                names=[ROW_KEY, "id", "size", "node", "subsets", "lists"],
             )
 
-    return documents.mapInArrow(describe, f"id {id_type}, size long, node long, subsets array<long>, lists array<long>")
+    return documents.mapInArrow(describe, f"{ROW_KEY} long, id {id_type}, size long, node long, subsets array<long>, lists array<long>")
 
 
 def _boundary(sets: DataFrame, largest: int) -> int:
@@ -320,30 +321,8 @@ def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def near_copy_groups(
-    spark: SparkSession,
-    documents: DataFrame,
-    width: int = 5,
-    percent: int = 80,
-    id_column: str = "doc_id",
-    text_column: str = "text",
-) -> DataFrame:
-    """Group documents that are linked, directly or through others.
-
-    Documents link when their sets of ``width``-word shingles have at least
-    ``percent`` per cent of their union in common. No link between different
-    sets is missed and none is dropped. Documents with equal sets count as one
-    throughout, so copies cost no comparisons. A family of many different sets
-    is compared in blocks of bounded size, spread over tasks.
-
-    Returns one row per input row: the id, ``n_shingles`` and ``component_id``,
-    the smallest id of the group. A text of fewer words than ``width`` has one
-    shingle, all of it; null texts and texts without words have none and are
-    alone. Ids tell documents apart; a null id is never the smallest unless
-    the group has no other. Other columns are not read. Sets and shingles are
-    told apart by 64-bit hashes.
-    """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+def _group_rows(spark: SparkSession, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """For stored rows (``ROW_KEY``, id, text): key and id, the set's ``size``, ``component_id``, and whether the row is the one of its group that is ``kept``."""
     levels = spark.sparkContext.broadcast(shingle_levels(rows, width))
     sets = _written(spark, _describe_sets(rows, width, percent, levels), "shingle-sets")
     limit = _boundary(sets, largest_small_set(percent))
@@ -354,7 +333,7 @@ def near_copy_groups(
     families = connected_components(spark, _scan_lists(lists.union(subsets), percent))
 
     # One document stands for each set; its text gives the shingles once more.
-    chosen = sets.join(families, "node").groupBy("node", "component").agg(F.min("id").alias("chosen"), F.max("size").alias("size"))
+    chosen = sets.join(families, "node").groupBy("node", "component").agg(F.min(ROW_KEY).alias("chosen"), F.max("size").alias("size"))
     chosen = _written(spark, chosen, "families")
     placed = _written(spark, _place_in_blocks(chosen, percent), "blocks")
 
@@ -367,7 +346,7 @@ def near_copy_groups(
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(data, pa.binary())], names=[*kept, "shingles"])
 
     found = (
-        rows.join(placed, F.col("id").eqNullSafe(F.col("chosen")))
+        rows.join(placed, F.col(ROW_KEY) == F.col("chosen"))
         .select("text", *kept)
         .mapInArrow(take_sets, "family long, first int, last int, block int, node long, shingles binary")
     )
@@ -378,17 +357,52 @@ def near_copy_groups(
     pairs = pairs.repartition("family", "row", "column").sortWithinPartitions("family", "row", "column", "block")
     components = connected_components(spark, _compare_families(pairs, percent))
 
-    labelled = sets.select("id", "size", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    smallest = labelled.filter("size > 0").groupBy(F.col("component").alias("group")).agg(F.min("id").alias("first"), F.count("*").alias("members"))
-    smallest = _written(spark, smallest.filter("members > 1").drop("members"), "groups")
+    labelled = sets.select(ROW_KEY, "id", "size", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    smallest = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", ROW_KEY)).alias("first")
+    groups = labelled.filter("size > 0").groupBy(F.col("component").alias("group")).agg(smallest, F.count("*").alias("members")).filter("members > 1")
+    groups = _written(spark, groups.select("group", F.col("first.id").alias("first"), F.col(f"first.{ROW_KEY}").alias("first_row")), "groups")
     in_group = (F.col("component") == F.col("group")) & (F.col("size") > 0)
-    return labelled.join(smallest, in_group, "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("first", "id").alias("component_id")
+    return labelled.join(groups, in_group, "left").select(
+        ROW_KEY, "id", "size", F.coalesce("first", "id").alias("component_id"), F.coalesce(F.col(ROW_KEY) == F.col("first_row"), F.lit(True)).alias("kept")
     )
 
 
-def drop_near_copies(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
-    """The documents with one of each group of near copies, that with the smallest id; options as for :func:`near_copy_groups`."""
-    groups = near_copy_groups(spark, documents, id_column=id_column, text_column=text_column, **options)
-    dropped = groups.filter(~F.col(id_column).eqNullSafe(F.col("component_id"))).select(F.col(id_column).alias("__dropped"))
-    return documents.join(dropped, documents[id_column].eqNullSafe(dropped["__dropped"]), "left_anti")
+def near_copy_groups(
+    spark: SparkSession,
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """Group documents that are linked, directly or through others.
+
+    Documents link when their sets of ``width``-word shingles have at least
+    ``percent`` per cent of their union in common. No link between different
+    sets is missed and none is dropped. Documents with equal sets count as one
+    throughout, so copies cost no comparisons. A family of many different sets
+    is compared in blocks of bounded size, spread over tasks.
+
+    Returns one row per input row: the id, ``n_shingles`` and ``component_id``,
+    the smallest id of the group. A text of fewer words than ``width`` has one
+    shingle, all of it; null texts and texts without words have none and are
+    alone. A null id is never the smallest unless the group has no other.
+    Other columns are not read. Sets and shingles are told apart by 64-bit
+    hashes.
+    """
+    rows = with_row_keys(spark, documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    return _group_rows(spark, rows, width, percent).select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), "component_id")
+
+
+def drop_near_copies(
+    spark: SparkSession,
+    documents: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+) -> DataFrame:
+    """The documents with one row of each group of near copies, one with the smallest id; options as for :func:`near_copy_groups`."""
+    rows = with_row_keys(spark, documents)
+    groups = _group_rows(spark, rows.select(ROW_KEY, F.col(id_column).alias("id"), F.col(text_column).alias("text")), width, percent)
+    return rows.join(groups.filter("NOT kept").select(ROW_KEY), ROW_KEY, "left_anti").select(*documents.columns)

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tessera.llm.arrow_text import split_words, text_slices
 from tessera.llm.labelled import fold, sample_per_label
@@ -142,8 +143,8 @@ def _with_features(rows: DataFrame, lexicon: dict[str, float], *keep: str) -> Da
             ends = pa.array(np.arange(len(found) + 1) * len(FEATURES), pa.int32())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in keep), pa.ListArray.from_arrays(ends, pa.array(found.ravel()))], names=[*keep, "features"])
 
-    kinds = ", ".join(f"{c} {rows.schema[c].dataType.simpleString()}" for c in keep)
-    return rows.select(*keep, "text").mapInArrow(measure, f"{kinds}, features array<double>")
+    schema = StructType([StructField(c, rows.schema[c].dataType) for c in keep]).add("features", ArrayType(DoubleType()))
+    return rows.select(*dict.fromkeys([*keep, "text"])).mapInArrow(measure, schema)
 
 
 def fit(
@@ -179,6 +180,13 @@ def fit(
     return ToxicityModel(lexicon, trees, calibration)
 
 
+def _scored(model: ToxicityModel, rows: DataFrame, *keep: str) -> DataFrame:
+    """The columns ``keep`` and the ``score`` of every row's text."""
+    points = _with_features(rows, model.lexicon, *keep).select(*keep, array_to_vector("features").alias("features"))
+    raw = model.trees.transform(points).select(*keep, vector_to_array("probability")[1].alias("raw"))
+    return model.calibration.transform(raw).select(*keep, F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+
+
 def score(model: ToxicityModel, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id and ``score`` (0 to 1: how likely the text is toxic) of every whole text.
 
@@ -186,12 +194,12 @@ def score(model: ToxicityModel, documents: DataFrame, id_column: str = "doc_id",
     ones. Rows are scored one by one, so repeated ids and null ids do no harm.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    points = _with_features(rows, model.lexicon, "id").select("id", array_to_vector("features").alias("features"))
-    scored = model.trees.transform(points).select("id", vector_to_array("probability")[1].alias("raw"))
-    return model.calibration.transform(scored).select(F.col("id").alias(id_column), F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("score"))
+    return _scored(model, rows, "id").withColumnRenamed("id", id_column)
 
 
 def drop_toxic(model: ToxicityModel, documents: DataFrame, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents that score below ``threshold``."""
-    dropped = score(model, documents, id_column, text_column).filter(F.col("score") >= threshold).select(F.col(id_column).alias("__dropped"))
-    return documents.join(dropped, documents[id_column].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """The documents that score below ``threshold``; each row is judged by its own text, whatever its id."""
+    # Neutral names, as the models add columns of their own.
+    names = ["text" if c == text_column else f"column{i}" for i, c in enumerate(documents.columns)]
+    kept = _scored(model, documents.toDF(*names), *names).filter(F.col("score") < threshold)
+    return kept.drop("score").toDF(*documents.columns)

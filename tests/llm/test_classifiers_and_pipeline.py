@@ -71,6 +71,20 @@ def test_languages_of_held_out_texts(spark):
         language.fit(spark, table.filter("lang IS NULL"))
 
 
+def test_toxic_rows_go_alone(spark):
+    rows, labels = labelled_texts(INSULTS)
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    model = toxicity.fit(spark, table, spark.createDataFrame(list(labels.items()), "doc_id long, toxic int"))
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score(model, table).collect()}
+    want = sorted(t for i, t in rows if scores[i] < 0.5)
+    assert 0 < len(want) < len(rows)
+    for doc_id in ("NULL", "7"):
+        odd = table.selectExpr(f"CAST({doc_id} AS LONG) AS doc_id", "text AS body", "array(1.5D, NULL) AS features", "map('a', doc_id) AS text", "timestamp'2020-01-01' AS score")
+        kept = toxicity.drop_toxic(model, odd, text_column="body")
+        assert kept.dtypes == odd.dtypes
+        assert sorted(r["body"] for r in kept.collect()) == want
+
+
 def test_pipeline_drops_toxic_texts_and_copies(spark, tmp_path):
     rows, labels = labelled_texts(INSULTS)
     rows = [(i, t) for i, t in rows] + [(500, rows[1][1]), (501, rows[2][1] + " once"), (502, None), (503, "")]

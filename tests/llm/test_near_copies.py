@@ -112,3 +112,13 @@ def test_odd_tables(spark, documents, rows, no_documents, null_id_documents, cla
     assert kept.columns == clashing_documents.columns
     want = brute_force([r[:2] for r in rows], 5, 80)
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(i for i, (_, first) in want.items() if i == first)
+
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    # Made-up texts; b and c each have a near copy, and rows of different groups share an id or have none.
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a), (1, a), (None, b), (None, b + " end"), (None, "alone in its group of words"), (2, c), (1, c + " end"), (None, c), (2, None), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in drop_near_copies(spark, table).collect()]
+    assert sorted((i, (t or "-")[0]) for i, t in kept if i) == [(1, "a"), (1, "c"), (2, "-"), (2, "-")]
+    assert sorted(t[:2] for i, t in kept if i is None) == ["al", "b0"]
