@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.large_groups import join_groups
+from tessera.llm.row_keys import ROW_KEY, with_row_keys
 from tessera.llm.text_columns import lower_ascii
 from tessera.session import scratch_path
 
@@ -23,6 +24,28 @@ def _stored(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _decide(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """For stored rows (``ROW_KEY``, id, text): the key, ``keep_id``, ``group_size`` and ``kept`` of those whose text another row repeats."""
+    shape = [
+        F.octet_length(F.coalesce("text", F.lit(""))).alias("length"),
+        F.xxhash64(lower_ascii(F.substring("text", 1, PREFIX_CHARS))).alias("prefix"),
+    ]
+    shapes = _stored(spark, rows.select(ROW_KEY, *shape), "text-shapes")
+    total = shapes.count()
+
+    starts = shapes.groupBy("length", "prefix").agg(F.count("*").alias("members"))
+    same_length = starts.groupBy("length").agg(F.sum("members").alias("texts")).filter("texts > 1").select("length")
+    same_start = _stored(spark, starts.join(same_length, "length", "left_semi").filter("members > 1"), "text-starts")
+    suspects = join_groups(shapes, same_start, ["length", "prefix"], "members", total).select(ROW_KEY)
+
+    hashes = _stored(spark, rows.join(suspects, ROW_KEY, "left_semi").select(ROW_KEY, "id", text_hash(F.col("text")).alias("hash")), "text-hashes")
+    groups = hashes.groupBy("hash").agg(F.max(F.struct("id", ROW_KEY)).alias("last"), F.count("*").alias("group_size")).filter("group_size > 1")
+    groups = _stored(spark, groups.select("hash", "group_size", F.col("last.id").alias("keep_id"), F.col(f"last.{ROW_KEY}").alias("keep_row")), "text-groups")
+    return join_groups(hashes.select(ROW_KEY, "hash"), groups, ["hash"], "group_size", total).select(
+        ROW_KEY, "keep_id", "group_size", (F.col(ROW_KEY) == F.col("keep_row")).alias("kept")
+    )
+
+
 def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Group documents whose texts are equal once A-Z is lower-cased, null counting as empty.
 
@@ -34,47 +57,22 @@ def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str
 
     Returns one row per input row: the id, ``keep_id`` (the largest id of the
     group), ``group_size`` and ``kept`` (whether this is the row that stays).
-    An id stands for one document: repeated rows of one id and text count in
-    ``group_size`` and stay or go together. A null id is the smallest. An
-    empty table gives an empty result; other columns are not read.
+    Exactly one row of each group stays, also where several have the largest
+    id. A null id is the smallest. An empty table gives an empty result; other
+    columns are not read.
     """
-    rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    shape = [
-        F.octet_length(F.coalesce("text", F.lit(""))).alias("length"),
-        F.xxhash64(lower_ascii(F.substring("text", 1, PREFIX_CHARS))).alias("prefix"),
-    ]
-    shapes = _stored(spark, rows.select("id", *shape), "text-shapes")
-    total = shapes.count()
-
-    starts = shapes.groupBy("length", "prefix").agg(F.count("*").alias("members"))
-    same_length = starts.groupBy("length").agg(F.sum("members").alias("texts")).filter("texts > 1").select("length")
-    same_start = _stored(spark, starts.join(same_length, "length", "left_semi").filter("members > 1"), "text-starts")
-    suspects = join_groups(shapes, same_start, ["length", "prefix"], "members", total).select(F.col("id").alias("suspect")).distinct()
-
-    hashes = _stored(
-        spark,
-        rows.join(suspects, F.col("id").eqNullSafe(F.col("suspect")), "left_semi").select("id", *shape, text_hash(F.col("text")).alias("hash")),
-        "text-hashes",
-    )
-    groups = hashes.groupBy("hash").agg(F.max("id").alias("keep_id"), F.count("*").alias("group_size")).filter("group_size > 1")
-    groups = _stored(spark, groups, "text-groups")
-    copies = (
-        join_groups(hashes, groups, ["hash"], "group_size", total)
-        .groupBy(F.col("id").alias("copy"), F.col("length").alias("copy_length"), F.col("prefix").alias("copy_prefix"))
-        .agg(F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"))
-    )
+    rows = with_row_keys(spark, documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
     found = F.col("group_size").isNotNull()
-    same = F.col("id").eqNullSafe(F.col("copy")) & (F.col("length") == F.col("copy_length")) & (F.col("prefix") == F.col("copy_prefix"))
-    keep = F.when(found, F.col("keep_id")).otherwise(F.col("id"))
-    return shapes.join(copies, same, "left").select(
+    return rows.drop("text").join(_decide(spark, rows), ROW_KEY, "left").select(
         F.col("id").alias(id_column),
-        keep.alias("keep_id"),
+        F.when(found, F.col("keep_id")).otherwise(F.col("id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        F.col("id").eqNullSafe(keep).alias("kept"),
+        F.coalesce("kept", F.lit(True)).alias("kept"),
     )
 
 
 def drop_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without those whose text another one repeats; of equal texts the largest id stays."""
-    dropped = find_exact_copies(spark, documents, id_column, text_column).filter("NOT kept").select(F.col(id_column).alias("__dropped"))
-    return documents.join(dropped, documents[id_column].eqNullSafe(dropped["__dropped"]), "left_anti")
+    """The documents without those whose text another one repeats; of equal texts one row with the largest id stays."""
+    rows = with_row_keys(spark, documents)
+    dropped = _decide(spark, rows.select(ROW_KEY, F.col(id_column).alias("id"), F.col(text_column).alias("text"))).filter("NOT kept")
+    return rows.join(dropped.select(ROW_KEY), ROW_KEY, "left_anti").select(*documents.columns)

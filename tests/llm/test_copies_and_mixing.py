@@ -51,6 +51,16 @@ def test_odd_tables_for_copies(spark, no_documents, null_id_documents, clashing_
     assert drop_exact_copies(spark, clashing_documents).columns == clashing_documents.columns
 
 
+def test_one_row_of_each_text_stays_whatever_the_ids(spark):
+    # Made-up texts: a row delivered twice, copies without an id, and texts that only share a null or repeated id.
+    rows = [(1, "one"), (1, "one"), (None, "two"), (None, "two"), (None, "three"), (4, "four"), (4, "five"), (3, "five"), (None, "four")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = [(1, "one"), (4, "five"), (4, "four"), (None, "three"), (None, "two")]
+    assert sorted(map(tuple, drop_exact_copies(spark, table).collect()), key=str) == sorted(want, key=str)
+    found = find_exact_copies(spark, table).collect()
+    assert len(found) == len(rows) and sum(r["kept"] for r in found) == len(want)
+
+
 def expected_targets(sizes: dict) -> dict:
     """Share by weight, cut off at the limits, and share again until none is above."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
