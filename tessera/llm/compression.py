@@ -54,16 +54,27 @@ def repeated_lines(texts: pa.Array) -> np.ndarray:
 
 
 def compresses_normally(text: bytes, compressor: zstandard.ZstdCompressor, bands: Sequence[tuple[int, float, float]] = BANDS) -> tuple[float, bool]:
-    """The whole text's compression ratio, and whether it and most chunks are inside their bands."""
+    """The whole text's compression ratio, and whether it and the chunks of most of the text are inside their bands.
+
+    The last chunk may be shorter than the others and then has the band of its length.
+    """
     if not text:
         return 1.0, True
     ratio = len(compressor.compress(text)) / len(text)
-    _, low, high = next(b for b in reversed(bands) if len(text) >= b[0])
+
+    def band(size: int) -> tuple[float, float]:
+        return next(b[1:] for b in reversed(bands) if size >= b[0])
+
+    low, high = band(len(text))
     if not low <= ratio <= high:
         return ratio, False
-    chunks = [text[i : i + CHUNK_BYTES] for i in range(0, len(text) - CHUNK_BYTES + 1, CHUNK_BYTES)]
-    bad = sum(not CHUNK_BAND[0] <= len(compressor.compress(c)) / len(c) <= CHUNK_BAND[1] for c in chunks) if len(chunks) > 1 else 0
-    return ratio, bad <= BAD_CHUNKS * len(chunks)
+    bad = 0
+    for start in range(0, len(text), CHUNK_BYTES) if len(text) > CHUNK_BYTES else ():
+        chunk = text[start : start + CHUNK_BYTES]
+        low, high = CHUNK_BAND if len(chunk) == CHUNK_BYTES else band(len(chunk))
+        if not low <= len(compressor.compress(chunk)) / len(chunk) <= high:
+            bad += len(chunk)
+    return ratio, bad <= BAD_CHUNKS * len(text)
 
 
 def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -74,8 +85,8 @@ def apply_quality_rules(documents: DataFrame, id_column: str = "doc_id", text_co
     ``base_failed`` (fewer than 10 words, or over a fifth of them repeated),
     ``kept`` and ``ratio`` (compressed by original size; 1 for empty texts).
     Kept are documents that pass the base rules and compress as prose of their
-    length does, as a whole and in all but a fifth of their chunks. A null text
-    counts as empty and isn't kept. Other columns are not read.
+    length does, as a whole and, if longer than one chunk, in chunks that make
+    up at least four fifths of the text. A null text counts as empty and isn't kept. Other columns are not read.
     """
     id_type = documents.schema[id_column].dataType.simpleString()
 

@@ -1,11 +1,13 @@
+import base64
 import random
 import re
 import time
 from collections import Counter
 
 import pytest
+import zstandard
 
-from tessera.llm.compression import apply_quality_rules
+from tessera.llm.compression import apply_quality_rules, compresses_normally
 from tessera.llm.personal_data import find_identifiers, find_personal_data, personal_data_spans, write_spans
 
 PLAIN = {
@@ -126,6 +128,20 @@ def test_compression_bands(spark):
     assert {r["doc_id"]: r["kept"] for r in apply_quality_rules(table).collect()} == {1: True, 2: False, 3: False, 4: False}
 
 
+def test_every_chunk_counts():
+    # Made-up prose and encoded data.
+    rng = random.Random(3)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(600)]
+    prose = " ".join(rng.choices(words, k=4000)).encode()
+    encoded = base64.b64encode(rng.randbytes(6000))
+    compressor = zstandard.ZstdCompressor(level=3)
+    for good, bad in ((4096, 3904), (8192, 4000), (4096, 1500), (4000, 4000)):
+        ratio, normal = compresses_normally(prose[:good] + encoded[:bad], compressor)
+        assert 0.17 <= ratio <= 0.72 and not normal, (good, bad)
+        assert compresses_normally(prose[: good + bad], compressor)[1]
+    assert compresses_normally(prose[:16384] + encoded[:2000], compressor)[1]
+
+
 def test_rules_on_odd_tables(documents, no_documents, null_id_documents, clashing_documents):
     assert apply_quality_rules(no_documents).collect() == []
     assert apply_quality_rules(null_id_documents).count() == null_id_documents.count()
