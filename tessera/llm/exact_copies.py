@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +48,13 @@ def _decide(spark: SparkSession, rows: DataFrame) -> DataFrame:
     )
 
 
-def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def find_exact_copies(
+    spark: SparkSession,
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    carry: Sequence[str] = (),
+) -> DataFrame:
     """Group documents whose texts are equal once A-Z is lower-cased, null counting as empty.
 
     Refined step by step: only texts that share their length with another are
@@ -56,18 +64,21 @@ def find_exact_copies(spark: SparkSession, documents: DataFrame, id_column: str
     all rows repeat is as cheap as any other.
 
     Returns one row per input row: the id, ``keep_id`` (the largest id of the
-    group), ``group_size`` and ``kept`` (whether this is the row that stays).
+    group), ``group_size``, ``kept`` (whether this is the row that stays) and
+    the columns named in ``carry``.
     Exactly one row of each group stays, also where several have the largest
     id. A null id is the smallest. An empty table gives an empty result; other
     columns are not read.
     """
-    rows = with_row_keys(spark, documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")))
+    carried = [F.col(c).alias(f"carried{i}") for i, c in enumerate(carry)]
+    rows = with_row_keys(spark, documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), *carried))
     found = F.col("group_size").isNotNull()
     return rows.drop("text").join(_decide(spark, rows), ROW_KEY, "left").select(
         F.col("id").alias(id_column),
         F.when(found, F.col("keep_id")).otherwise(F.col("id")).alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce("kept", F.lit(True)).alias("kept"),
+        *(F.col(f"carried{i}").alias(c) for i, c in enumerate(carry)),
     )
 
 

@@ -24,9 +24,8 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell for each document which of the equal texts stays, with the text's hash."""
-    documents = _documents(spark, sf_dir)
-    hashes = documents.select("doc_id", exact_copies.text_hash(F.col("text")).alias("text_sha256"))
-    return exact_copies.find_exact_copies(spark, documents).join(hashes, "doc_id")
+    documents = _documents(spark, sf_dir).select("doc_id", "text", exact_copies.text_hash(F.col("text")).alias("text_sha256"))
+    return exact_copies.find_exact_copies(spark, documents, carry=["text_sha256"])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import large_groups
+from tessera.llm import jobs, large_groups
 from tessera.llm.exact_copies import drop_exact_copies, find_exact_copies, text_hash
 from tessera.llm.large_groups import join_groups
 from tessera.llm.mixing import count_copies, mix_documents
@@ -61,6 +61,13 @@ def test_one_row_of_each_text_stays_whatever_the_ids(spark):
     assert len(found) == len(rows) and sum(r["kept"] for r in found) == len(want)
 
 
+def test_hashes_stay_with_their_rows(spark, null_id_documents, tmp_path):
+    null_id_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    want = null_id_documents.select("doc_id", text_hash(F.col("text"))).collect()
+    got = jobs.exact_duplicates(spark, str(tmp_path)).select("doc_id", "text_sha256").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(map(tuple, want), key=str)
+
+
 def expected_targets(sizes: dict) -> dict:
     """Share by weight, cut off at the limits, and share again until none is above."""
     names = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
