@@ -10,7 +10,9 @@ from tessera.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Score every document with a model fitted on the labelled ones and keep those below the threshold."""
+    """Score every document with a model fitted on the labelled ones and keep those below the threshold; an empty table stays as it is."""
+    if docs.isEmpty():
+        return docs
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     return toxicity.drop_toxic(toxicity.fit(spark, docs, labels), docs)
 

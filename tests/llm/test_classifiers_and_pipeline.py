@@ -71,6 +71,12 @@ def test_languages_of_held_out_texts(spark):
         language.fit(spark, table.filter("lang IS NULL"))
 
 
+def test_pipeline_of_no_documents(spark, no_documents, tmp_path):
+    no_documents.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
 def test_toxic_rows_go_alone(spark):
     rows, labels = labelled_texts(INSULTS)
     table = spark.createDataFrame(rows, "doc_id long, text string")
