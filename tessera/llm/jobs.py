@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_copies, language, mixing, near_copies, packing, quality, token_store, toxicity
+from tessera.llm import exact_copies, language, lexical_search, mixing, near_copies, packing, quality, token_store, toxicity
+from tessera.llm.byte_tokens import decoded_bytes, default_ranks, token_ids
 from tessera.llm.compression import apply_quality_rules
 from tessera.llm.labelled import fold
 from tessera.llm.personal_data import find_personal_data
 from tessera.llm.tokens import default_tokenizer
+from tessera.llm.vector_codes import codebook_digest, compress_vectors
 from tessera.session import scratch_path
 
 
@@ -90,3 +92,27 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
 def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure all documents and tell which of them the quality rules keep."""
     return apply_quality_rules(_documents(spark, sf_dir))
+
+
+def byte_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents with a byte-level vocabulary, decode them again, and give digests of both."""
+    coded = _documents(spark, sf_dir).select("doc_id", token_ids(F.col("text"), default_ranks()).alias("ids"))
+    return coded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(decoded_bytes(F.col("ids"), default_ranks()), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_code_table(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compress all embeddings to eight-part codes, with their errors and a digest of the codebooks."""
+    codes, codebooks = compress_vectors(spark, spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
+    return codes.withColumn("codebooks_sha256", F.lit(codebook_digest(codebooks)))
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item and return the best twenty."""
+    path = scratch_path(spark, "lexical-index")
+    lexical_search.build_index(spark, _documents(spark, sf_dir), path)
+    return lexical_search.search_index(spark, path, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), limit=20)
