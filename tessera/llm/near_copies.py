@@ -1,8 +1,10 @@
 """Link documents whose sets of word shingles are nearly equal.
 
-Sets are compared in three steps. Keys bring together the sets that can link
-at all; sets that share keys, directly or through others, form a family; each
-family's sets are compared exactly. Two kinds of keys are in use:
+Keys bring together the sets that can link at all. Of the sets with one key,
+each is first compared with one other, which finds most groups at the cost of
+one comparison a set. Then only sets of different groups are left to compare.
+Short sketches rule out nearly all pairs that don't link; the rest are compared
+exactly. Two kinds of keys are in use:
 
 * Small sets list subsets of fixed size: the set itself and the set without
   one of its shingles. Two small sets that link share one of these.
@@ -18,7 +20,6 @@ to scan come to the lowest cost on the data at hand.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,8 +37,7 @@ from tessera.llm.row_keys import ROW_KEY, with_row_keys
 from tessera.session import scratch_path
 
 BLOCK_SETS = 512
-_BLOCK_SHINGLES = 2_000_000
-_COLUMNS = 4096
+_FIRST_TRIES = 8
 _TABLE_BITS = 22
 
 
@@ -142,6 +142,27 @@ def _nodes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return node.view(np.int64)
 
 
+def _sketches(values: np.ndarray, offsets: np.ndarray, use: np.ndarray) -> list[bytes | None]:
+    """For each set in ``use``, bits that each of its shingles flips one of; there are at least as many bits as shingles.
+
+    Two sets differ by at least as many shingles as their sketches do by bits.
+    """
+    out: list[bytes | None] = [None] * len(use)
+    for i in np.flatnonzero(use).tolist():
+        held = values[offsets[i] : offsets[i + 1]]
+        bits = max(64, 1 << (len(held) - 1).bit_length())
+        flips = np.bincount((held & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+        out[i] = np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
+    return out
+
+
+def _fewest_differences(a: bytes, b: bytes) -> int:
+    """The least number of shingles that sets with these sketches differ by."""
+    longer, shorter = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len, reverse=True))
+    folded = np.bitwise_xor.reduce(longer.reshape(-1, len(shorter)), axis=0)
+    return int(np.bitwise_count(folded ^ shorter).sum())
+
+
 def _choose(values: np.ndarray, offsets: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The same sets, with those not in ``use`` made empty."""
     sizes = np.diff(offsets)
@@ -154,9 +175,9 @@ def _lists(keys: np.ndarray, rows: np.ndarray, count: int) -> pa.Array:
 
 
 def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broadcast) -> DataFrame:
-    """One row per document: its row key and id, the set's size, a hash of the whole set, and its keys of both kinds.
+    """One row per document: its row key and id, the set's size, a hash of the whole set, its sketch, and its keys of both kinds.
 
-    Of equal sets in one task only the first has keys, and only small sets have subsets.
+    Of equal sets in one task only the first has keys and a sketch, and only small sets have subsets.
     """
     largest = largest_small_set(percent)
     id_type = documents.schema["id"].dataType.simpleString()
@@ -169,12 +190,16 @@ def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broad
             new = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
             subsets = _subset_keys(*_choose(values, offsets, new & (sizes <= largest)))
             lists = _list_keys(*_choose(values, offsets, new), percent, levels.value)
+            sketches = pa.array(_sketches(values, offsets, new & (sizes > 0)), pa.binary())
+            keys = [_lists(*subsets, len(sizes)), _lists(*lists, len(sizes))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(ROW_KEY), batch.column("id"), pa.array(sizes), pa.array(nodes), _lists(*subsets, len(sizes)), _lists(*lists, len(sizes))],
-                names=[ROW_KEY, "id", "size", "node", "subsets", "lists"],
+                [batch.column(ROW_KEY), batch.column("id"), pa.array(sizes), pa.array(nodes), sketches, *keys],
+                names=[ROW_KEY, "id", "size", "node", "sketch", "subsets", "lists"],
             )
 
-    return documents.mapInArrow(describe, f"{ROW_KEY} long, id {id_type}, size long, node long, subsets array<long>, lists array<long>")
+    return documents.mapInArrow(
+        describe, f"{ROW_KEY} long, id {id_type}, size long, node long, sketch binary, subsets array<long>, lists array<long>"
+    )
 
 
 def _boundary(sets: DataFrame, largest: int) -> int:
@@ -202,10 +227,11 @@ def _boundary(sets: DataFrame, largest: int) -> int:
 
 
 def _scan_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """Link the different sets (key, size, node) of each list to the first of them that is large enough.
+    """Deal the different sets (key, size, node) of each list to the first of them that is large enough, as (key, first, node).
 
     Where a set is too large to link with the one before it in order of size,
-    it can't link with any earlier one, and the list starts afresh.
+    it can't link with any earlier one, and the list starts afresh. Lists of
+    one set, which are most, have no rows.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,96 +248,76 @@ def _scan_lists(entries: DataFrame, percent: int) -> DataFrame:
             last_key, last_size, last_node = key[-1], size[-1], first[-1]
             first = np.repeat(first, np.diff(np.append(starts, len(key))))
             differ = first != node
-            yield pa.RecordBatch.from_arrays([pa.array(first[differ]), pa.array(node[differ])], names=["a", "b"])
-
-    return entries.repartition("key").sortWithinPartitions("key", "size").mapInArrow(scan, "a long, b long")
-
-
-def _linked(values: list[np.ndarray], percent: int, split: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets that are connected in this block; those at ``split`` or after are only compared with those before it."""
-    sizes = np.array([len(v) for v in values], np.float64)
-    flat, owner = np.concatenate(values), np.repeat(np.arange(len(values)), sizes.astype(np.int64))
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
-    starts = np.flatnonzero(np.concatenate([[True], flat[1:] != flat[:-1]]))
-    counts = np.diff(np.append(starts, len(flat)))
-    column = np.repeat(np.cumsum(counts > 1) - 1, counts)
-    shared = np.repeat(counts > 1, counts)
-    owner, column = owner[shared], column[shared]
-    common = np.zeros((len(values), len(values)), np.float32)
-    for first in range(0, int(column[-1]) + 1 if len(column) else 0, _COLUMNS):
-        a, b = np.searchsorted(column, [first, first + _COLUMNS])
-        held = np.zeros((len(values), min(_COLUMNS, int(column[b - 1]) - first + 1)), np.float32)
-        held[owner[a:b], column[a:b] - first] = 1
-        common += held @ held.T
-    linked = 100 * common.astype(np.float64) >= percent * (sizes[:, None] + sizes[None, :] - common)
-    if split:
-        linked[:split, :split] = linked[split:, split:] = False
-    left = np.ones(len(values), bool)
-    for root in range(len(values)):
-        if not left[root]:
-            continue
-        left[root], reach = False, [root]
-        while reach:
-            node = reach.pop()
-            for other in np.flatnonzero(linked[node] & left).tolist():
-                left[other] = False
-                reach.append(other)
-                yield node, other
-
-
-def _compare_families(sets: DataFrame, percent: int) -> DataFrame:
-    """Compare the sets (family, row, column, block, node, shingles), sorted by family, row and column."""
+            yield pa.RecordBatch.from_arrays([pa.array(x[differ]) for x in (key, first, node)], names=["key", "first", "node"])
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def links(rows: list[tuple]) -> pa.RecordBatch:
-            values = [np.frombuffer(r[5], np.uint64) for r in rows]
-            nodes = [r[4] for r in rows]
-            split = sum(r[3] == rows[0][1] for r in rows) if rows[0][1] != rows[0][2] else 0
-            found = list(_linked(values, percent, split)) if len(rows) > 1 and split < len(rows) else []
-            return pa.RecordBatch.from_arrays(
-                [pa.array([nodes[x] for x, _ in found], pa.int64()), pa.array([nodes[y] for _, y in found], pa.int64())], names=["a", "b"]
-            )
+    return entries.repartition("key").sortWithinPartitions("key", "size").mapInArrow(scan, "key long, first long, node long")
 
-        held: list[tuple] = []
+
+def _pairs_between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that share a list (key, first, node) but not yet a group, with both groups.
+
+    Sets of one group and list are taken together in blocks, so that a list
+    costs as many steps as it has pairs to give, and no task holds a long one.
+    """
+    members = lists.union(lists.select("key", "first", "first").distinct()).join(groups, "node", "left")
+    members = members.withColumn("group", F.coalesce("component", "node")).drop("component").distinct()
+    mixed = members.groupBy("key", "first").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("sets"))
+    mixed = mixed.filter("low < high").withColumn("blocks", F.ceil(F.col("sets") / BLOCK_SETS)).select("key", "first", "blocks")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
+    held = members.join(mixed, ["key", "first"]).groupBy("key", "first", "group", block).agg(F.collect_list("node").alias("nodes"))
+    other = held.select("key", "first", F.col("group").alias("group_b"), F.col("nodes").alias("b"))
+    found = held.join(other, ["key", "first"]).filter("group < group_b").select("group", "group_b", F.explode("nodes").alias("a"), "b")
+    return found.select("group", "group_b", "a", F.explode("b").alias("b")).distinct()
+
+
+def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and sketches allow a link, with the row of each set and the ``distance`` of the sketches."""
+    kept = pairs.columns
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if held and row[:3] != held[0][:3]:
-                    yield links(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield links(held)
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), strict=True)
+            distance = np.fromiter((_fewest_differences(*s) for s in sketches), np.int64, batch.num_rows)
+            near = (100 + percent) * distance <= (100 - percent) * batch.column("size").to_numpy()
+            columns = [batch.column(c) for c in (*kept, "row_a", "row_b")]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(distance)], names=[*kept, "row_a", "row_b", "distance"]).filter(pa.array(near))
 
-    return sets.mapInArrow(compare, "a long, b long")
+    sides = [nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("row", "size", "sketch"))) for x in "ab"]
+    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
+    joined = pairs.join(sides[0], "a").join(sides[1], "b").filter(sizes).withColumn("size", F.col("size_a") + F.col("size_b"))
+    kinds = ", ".join(f"{c} long" for c in (*kept, "row_a", "row_b", "distance"))
+    return joined.select(*kept, "row_a", "row_b", "size", "sketch_a", "sketch_b").mapInArrow(compare, kinds)
 
 
-def _place_in_blocks(chosen: DataFrame, percent: int) -> DataFrame:
-    """Give every set (component, node, chosen, size) its block, and the first and last block to compare it with.
+def _confirm_links(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
+    """Of the stored pairs (a, b, row_a, row_b), those whose whole sets link.
 
-    A family that is too large for one block is parted into bands of size, so
-    wide that linked sets are in the same band or in neighbouring ones, and
-    each band into blocks. Only the blocks of these bands meet.
+    The texts of all sets paired with one set ``a`` come together with its own,
+    in blocks if there are many.
     """
-    fits = F.greatest(F.lit(1), F.least(F.lit(BLOCK_SETS), F.floor(F.lit(_BLOCK_SHINGLES) / F.max("size"))))
-    large = chosen.groupBy("component").agg((F.count("*") > fits).alias("large")).filter("large")
-    # Slightly wider than the largest ratio of linked sizes, so that rounding can't part them further.
-    width = math.log(100 / percent) + 1e-6
-    band = F.when(F.col("large"), F.floor(F.log("size") / width)).otherwise(F.lit(0))
-    banded = chosen.join(large, "component", "left").withColumn("band", band).drop("large")
-    in_order = Window.partitionBy("component").orderBy("band")
-    bands = banded.groupBy("component", "band").agg(F.ceil(F.count("*") / fits).alias("blocks")).withColumn("end", F.sum("blocks").over(in_order))
-    above = F.when(F.lead("band").over(in_order) == F.col("band") + 1, F.lead("blocks").over(in_order)).otherwise(0)
-    below = F.when(F.lag("band").over(in_order) == F.col("band") - 1, F.lag("blocks").over(in_order)).otherwise(0)
-    bands = bands.withColumns({"start": F.col("end") - F.col("blocks"), "above": above, "below": below})
-    return banded.join(bands, ["component", "band"]).select(
-        "chosen",
-        "node",
-        F.col("component").alias("family"),
-        (F.col("start") - F.col("below")).cast("int").alias("first"),
-        (F.col("end") + F.col("above") - 1).cast("int").alias("last"),
-        (F.col("start") + F.pmod(F.xxhash64("node"), F.col("blocks"))).cast("int").alias("block"),
-    )
+    blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
+    placed = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
+    centres = placed.select("a", "block", F.col("a").alias("node"), F.col("row_a").alias("row")).distinct()
+    wanted = centres.union(placed.select("a", "block", "b", "row_b"))
+    texts = rows.select("text", F.col(ROW_KEY).alias("row")).join(wanted, "row").select("a", "block", "node", "text")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        centre = np.zeros(0, np.uint64)
+        for batch in text_slices(batches):
+            values, offsets = shingle_sets(batch.column("text"), width)
+            a, node = (batch.column(c).to_numpy() for c in ("a", "node"))
+            linked = np.zeros(len(a), bool)
+            for i, (start, end) in enumerate(zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)):
+                held = values[start:end]
+                if a[i] == node[i]:
+                    centre = held
+                    continue
+                common = int((centre[np.minimum(np.searchsorted(centre, held), len(centre) - 1)] == held).sum())
+                linked[i] = 100 * common >= percent * (len(centre) + len(held) - common)
+            yield pa.RecordBatch.from_arrays([pa.array(a[linked]), pa.array(node[linked])], names=["a", "b"])
+
+    in_order = texts.repartition("a", "block").sortWithinPartitions("a", "block", F.col("node") != F.col("a"))
+    return in_order.mapInArrow(compare, "a long, b long")
 
 
 def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
@@ -321,6 +327,38 @@ def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
+    """Group the sets that share lists by their links, as (node, component) for each set with a link."""
+    # One document stands for each set; its text gives the shingles once more.
+    first_row = F.min_by(F.struct("size", "sketch"), ROW_KEY)
+    nodes = sets.filter("sketch IS NOT NULL").groupBy("node").agg(F.min(ROW_KEY).alias("row"), first_row.alias("of")).select("node", "row", "of.*")
+    nodes = _written(spark, nodes, "distinct-sets")
+
+    # Each set with the first one of the lists that it shares most often.
+    shared = lists.groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+    closest = shared.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
+    closest = _written(spark, _possible_links(closest, nodes, percent), "pairs")
+    links = _written(spark, _confirm_links(closest, rows, width, percent), "found-links")
+    components = connected_components(spark, links)
+
+    # Two groups need one link. The most similar pairs are tried first, then ever more of those that are left.
+    pairs = _written(spark, _possible_links(_pairs_between_groups(lists, components), nodes, percent), "pairs")
+    tries = _FIRST_TRIES
+    while not pairs.isEmpty():
+        in_turn = Window.partitionBy("group", "group_b").orderBy("distance", "a", "b")
+        ranked = _written(spark, pairs.withColumn("turn", F.row_number().over(in_turn)), "pairs")
+        found = _confirm_links(ranked.filter(F.col("turn") <= tries).drop("turn"), rows, width, percent)
+        links = links.union(_written(spark, found, "found-links"))
+        components = connected_components(spark, links)
+        left = ranked.filter(F.col("turn") > tries).drop("turn", "group", "group_b")
+        for node, name in (("a", "x"), ("b", "y")):
+            of = components.select(F.col("node").alias(node), F.col("component").alias(name))
+            left = left.join(of, node, "left").withColumn(name, F.coalesce(name, node))
+        left = left.filter("x != y").withColumn("group", F.least("x", "y")).withColumn("group_b", F.greatest("x", "y")).drop("x", "y")
+        pairs, tries = _written(spark, left, "pairs"), tries * _FIRST_TRIES
+    return components
+
+
 def _group_rows(spark: SparkSession, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """For stored rows (``ROW_KEY``, id, text): key and id, the set's ``size``, ``component_id``, and whether the row is the one of its group that is ``kept``."""
     levels = spark.sparkContext.broadcast(shingle_levels(rows, width))
@@ -330,32 +368,8 @@ def _group_rows(spark: SparkSession, rows: DataFrame, width: int, percent: int)
     size = F.col("size")
     subsets = sets.filter(size.between(1, limit)).select(F.explode("subsets").alias("key"), F.lit(0).cast("long").alias("size"), "node")
     lists = sets.filter(size * 100 >= percent * (limit + 1)).select(F.explode("lists").alias("key"), "size", "node")
-    families = connected_components(spark, _scan_lists(lists.union(subsets), percent))
-
-    # One document stands for each set; its text gives the shingles once more.
-    chosen = sets.join(families, "node").groupBy("node", "component").agg(F.min(ROW_KEY).alias("chosen"), F.max("size").alias("size"))
-    chosen = _written(spark, chosen, "families")
-    placed = _written(spark, _place_in_blocks(chosen, percent), "blocks")
-
-    kept = ["family", "first", "last", "block", "node"]
-
-    def take_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            values, offsets = shingle_sets(batch.column("text"), width)
-            data = [values[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(data, pa.binary())], names=[*kept, "shingles"])
-
-    found = (
-        rows.join(placed, F.col(ROW_KEY) == F.col("chosen"))
-        .select("text", *kept)
-        .mapInArrow(take_sets, "family long, first int, last int, block int, node long, shingles binary")
-    )
-    block = F.col("block")
-    pairs = found.withColumn("other", F.explode(F.sequence("first", "last"))).select(
-        "family", F.least(block, "other").alias("row"), F.greatest(block, "other").alias("column"), "block", "node", "shingles"
-    )
-    pairs = pairs.repartition("family", "row", "column").sortWithinPartitions("family", "row", "column", "block")
-    components = connected_components(spark, _compare_families(pairs, percent))
+    lists = _written(spark, _scan_lists(lists.union(subsets), percent), "lists")
+    components = _link_sets(spark, rows, sets, lists, width, percent)
 
     labelled = sets.select(ROW_KEY, "id", "size", "node").join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = F.min(F.struct(F.col("id").isNull().alias("unknown"), "id", ROW_KEY)).alias("first")

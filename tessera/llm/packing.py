@@ -79,37 +79,37 @@ def _cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id:
     id_type = documents.schema[id_column].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer)
-        seen = np.zeros(capacity + 1, np.int64)
-        task = TaskContext.get().partitionId()
-        for batch in text_slices(batches, "text"):
-            ids, offsets = encoder.encode(batch.column("text"))
-            sizes = np.diff(offsets) + 1
-            pieces = -(-sizes // capacity)
-            row = np.repeat(np.arange(len(sizes)), pieces)
-            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
-            start = piece * capacity
-            length = np.minimum(sizes[row] - start, capacity)
-            data = np.insert(ids, offsets[1:], end_id).astype("<u4").view(np.uint8).data
-            begin = (offsets[:-1] + np.arange(len(sizes)))[row] + start
-            crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
-            order = np.argsort(length, kind="stable")
-            run = length[order]
-            nth = np.empty(len(run), np.int64)
-            nth[order] = np.arange(len(run)) - np.searchsorted(run, run) + seen[run]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("id").take(pa.array(row)),
-                    pa.array(piece, pa.int32()),
-                    pa.array(start),
-                    pa.array(length),
-                    pa.array(crc, pa.int64()),
-                    pa.array(np.full(len(row), task), pa.int32()),
-                    pa.array(nth),
-                ],
-                names=["id", "piece", "start", "length", "ids_crc32", "task", "nth"],
-            )
+        with text_encoder(tokenizer) as encoder:
+            seen = np.zeros(capacity + 1, np.int64)
+            task = TaskContext.get().partitionId()
+            for batch in text_slices(batches, "text"):
+                ids, offsets = encoder.encode(batch.column("text"))
+                sizes = np.diff(offsets) + 1
+                pieces = -(-sizes // capacity)
+                row = np.repeat(np.arange(len(sizes)), pieces)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+                start = piece * capacity
+                length = np.minimum(sizes[row] - start, capacity)
+                data = np.insert(ids, offsets[1:], end_id).astype("<u4").view(np.uint8).data
+                begin = (offsets[:-1] + np.arange(len(sizes)))[row] + start
+                crc = [zlib.crc32(data[4 * a : 4 * b]) for a, b in zip(begin.tolist(), (begin + length).tolist(), strict=True)]
+                order = np.argsort(length, kind="stable")
+                run = length[order]
+                nth = np.empty(len(run), np.int64)
+                nth[order] = np.arange(len(run)) - np.searchsorted(run, run) + seen[run]
+                seen += np.bincount(length, minlength=capacity + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("id").take(pa.array(row)),
+                        pa.array(piece, pa.int32()),
+                        pa.array(start),
+                        pa.array(length),
+                        pa.array(crc, pa.int64()),
+                        pa.array(np.full(len(row), task), pa.int32()),
+                        pa.array(nth),
+                    ],
+                    names=["id", "piece", "start", "length", "ids_crc32", "task", "nth"],
+                )
 
     schema = f"id {id_type}, piece int, start long, length long, ids_crc32 long, task int, nth long"
     return documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(cut, schema)

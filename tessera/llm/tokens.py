@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
@@ -14,7 +16,7 @@ from tessera.llm.arrow_text import split_words
 _TAIL = ".,;:!?"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_MAX_WORDS = 1_000_000
+_MAX_WORDS = 500_000
 _CALL_WORDS = 200
 
 
@@ -28,8 +30,8 @@ class TextEncoder:
 
     A vocabulary that drops white space encodes each word by itself, so the
     ids of a text are those of its words in turn. Words are kept with their
-    ids (at most about a million, then the store starts afresh), which saves
-    most of the work on any natural text. Where the vocabulary also parts a
+    ids until the task ends (at most half a million or so, then the store
+    starts afresh), which saves most of the work on any natural text. Where the vocabulary also parts a
     word from the punctuation after it, and ignores the case of plain Latin
     words, those variants share one entry. Other vocabularies encode whole
     texts. Which of this holds is tried when the file is read.
@@ -49,12 +51,13 @@ class TextEncoder:
         )
         form = self._tokenizer.normalizer
         self._fold = self.by_word and bool(form) and form.normalize_str(_LETTERS[:26].upper() + _LETTERS[26:]) == _LETTERS
-        self._clear()
+        self.clear()
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
+        """Forget all words."""
         self._slots: dict[str, int] = {"": 0}
         self._ids = np.zeros(1 << 16, np.uint32)
         self._used = 0
@@ -101,7 +104,7 @@ class TextEncoder:
         if not len(order):
             return np.zeros(0, np.uint32), offsets
         if len(self._slots) > _MAX_WORDS:
-            self._clear()
+            self.clear()
         tails = pa.array([""])
         tail_of = np.zeros(len(heads), np.int64)
         if self._cut_tail:
@@ -125,11 +128,20 @@ class TextEncoder:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(tokenizer_json: str) -> TextEncoder:
-    """The process-wide encoder of a vocabulary, kept between tasks."""
+def _process_encoder(tokenizer_json: str) -> TextEncoder:
     return TextEncoder(tokenizer_json)
 
 
+@contextmanager
+def text_encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
+    """A vocabulary's encoder for one task. The process keeps the vocabulary for later tasks, but not the words met."""
+    encoder = _process_encoder(tokenizer_json)
+    try:
+        yield encoder
+    finally:
+        encoder.clear()
+
+
 def read_tokenizer(path: str) -> str:
     """The vocabulary file's content, which tasks get with their code; its size doesn't depend on the data."""
     with open(path, encoding="utf-8") as file:

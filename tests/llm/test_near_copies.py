@@ -87,8 +87,18 @@ def test_linked_sets_have_a_key_in_common(percent):
 def test_lists_part_where_sizes_differ_too_much(spark):
     entries = [(1, 10, 7), (1, 11, 8), (1, 13, 9), (1, 14, 9), (1, 20, 10), (1, 21, 11), (2, 10, 12)]
     table = spark.createDataFrame(entries, "key long, size long, node long")
-    links = {(r["a"], r["b"]) for r in near_copies._scan_lists(table, 80).collect()}
-    assert links == {(7, 8), (7, 9), (10, 11)}
+    links = {tuple(r) for r in near_copies._scan_lists(table, 80).collect()}
+    assert links == {(1, 7, 8), (1, 7, 9), (1, 10, 11)}
+
+
+def test_sketches_never_differ_by_more_bits_than_their_sets_by_shingles():
+    rng = np.random.default_rng(4)
+    for _ in range(300):
+        pool = rng.integers(0, 1 << 63, int(rng.integers(2, 900)), dtype=np.int64).astype(np.uint64)
+        sets = [np.unique(rng.choice(pool, int(rng.integers(1, len(pool) + 1)))) for _ in "ab"]
+        values, offsets = np.concatenate(sets), np.array([0, len(sets[0]), len(sets[0]) + len(sets[1])])
+        a, b, none = *near_copies._sketches(values, offsets, np.ones(2, bool)), near_copies._sketches(values, offsets, np.zeros(2, bool))
+        assert near_copies._fewest_differences(a, b) <= len(np.setxor1d(*sets)) and none == [None, None]
 
 
 def test_levels_count_every_document(spark):

@@ -9,7 +9,7 @@ from pyarrow import fs
 from tokenizers import Tokenizer
 
 from tessera.llm.token_store import TokenFile, encode_file, read_token_store, write_token_store
-from tessera.llm.tokens import TextEncoder, default_tokenizer, read_tokenizer
+from tessera.llm.tokens import TextEncoder, default_tokenizer, read_tokenizer, text_encoder
 from tessera.session import scratch_path
 
 LETTERS = "abcZÉéß.,!?'’19 \t\ń <|endoftext|>İſΣς漢字🙂-_#%\x1c\x85​"
@@ -71,3 +71,13 @@ def test_odd_tables(spark, no_documents, null_id_documents, clashing_documents):
         write_token_store(spark, table, default_tokenizer(), folder)
         got = read_token_store(spark, folder).collect()
         assert sorted(str(r["doc_id"]) for r in got) == sorted(str(r["doc_id"]) for r in table.select("doc_id").collect())
+
+
+def test_no_words_are_kept_after_a_task():
+    vocabulary = read_tokenizer(default_tokenizer())
+    with text_encoder(vocabulary) as encoder:
+        before = encoder.encode(pa.array(["some words, to be forgotten"]))[0]
+        assert len(encoder._slots) > 4
+    with text_encoder(vocabulary) as again:
+        assert again is encoder and len(again._slots) == 1
+        assert again.encode(pa.array(["some words, to be forgotten"]))[0].tolist() == before.tolist()
