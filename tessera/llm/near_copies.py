@@ -39,6 +39,8 @@ from tessera.session import scratch_path
 BLOCK_SETS = 512
 _FIRST_TRIES = 8
 _TABLE_BITS = 22
+# About 40 bytes each.
+_MAX_BROADCAST_ROWS = 2_000_000
 
 
 def largest_small_set(percent: int) -> int:
@@ -143,24 +145,36 @@ def _nodes(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _sketches(values: np.ndarray, offsets: np.ndarray, use: np.ndarray) -> list[bytes | None]:
-    """For each set in ``use``, bits that each of its shingles flips one of; there are at least as many bits as shingles.
+    """For each set in ``use``, bits that each of its shingles flips one of; there are at least twice as many bits as shingles.
 
     Two sets differ by at least as many shingles as their sketches do by bits.
     """
     out: list[bytes | None] = [None] * len(use)
     for i in np.flatnonzero(use).tolist():
         held = values[offsets[i] : offsets[i + 1]]
-        bits = max(64, 1 << (len(held) - 1).bit_length())
+        bits = max(256, 2 << (len(held) - 1).bit_length())
         flips = np.bincount((held & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
         out[i] = np.packbits((flips & 1).astype(np.uint8), bitorder="little").tobytes()
     return out
 
 
-def _fewest_differences(a: bytes, b: bytes) -> int:
-    """The least number of shingles that sets with these sketches differ by."""
-    longer, shorter = (np.frombuffer(x, np.uint64) for x in sorted((a, b), key=len, reverse=True))
-    folded = np.bitwise_xor.reduce(longer.reshape(-1, len(shorter)), axis=0)
-    return int(np.bitwise_count(folded ^ shorter).sum())
+def _fewest_differences(sketches: list[bytes], others: list[bytes]) -> np.ndarray:
+    """The least number of shingles that two sets with these sketches differ by, for each set of the first list and each of the second."""
+    out = np.zeros((len(sketches), len(others)), np.int64)
+    lengths = [np.array([len(x) for x in side]) for side in (sketches, others)]
+
+    def folded(side: list[bytes], some: np.ndarray, length: int) -> np.ndarray:
+        return np.array([np.bitwise_xor.reduce(np.frombuffer(side[i], np.uint64).reshape(-1, length // 8), axis=0) for i in some])
+
+    for length in np.unique(np.concatenate(lengths)).tolist():
+        # The shorter sketch of a pair sets the number of bits to compare.
+        long, exact = ([np.flatnonzero(test(n, length)) for n in lengths] for test in (np.greater_equal, np.equal))
+        for rows, columns in ((exact[0], long[1]), (np.setdiff1d(long[0], exact[0]), exact[1])):
+            if len(rows) and len(columns):
+                right = folded(others, columns, length)
+                for i, row in zip(rows.tolist(), folded(sketches, rows, length), strict=True):
+                    out[i, columns] = np.bitwise_count(right ^ row).sum(axis=1)
+    return out
 
 
 def _choose(values: np.ndarray, offsets: np.ndarray, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -253,40 +267,78 @@ def _scan_lists(entries: DataFrame, percent: int) -> DataFrame:
     return entries.repartition("key").sortWithinPartitions("key", "size").mapInArrow(scan, "key long, first long, node long")
 
 
-def _pairs_between_groups(lists: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs (a, b) of sets that share a list (key, first, node) but not yet a group, with both groups.
-
-    Sets of one group and list are taken together in blocks, so that a list
-    costs as many steps as it has pairs to give, and no task holds a long one.
-    """
-    members = lists.union(lists.select("key", "first", "first").distinct()).join(groups, "node", "left")
-    members = members.withColumn("group", F.coalesce("component", "node")).drop("component").distinct()
-    mixed = members.groupBy("key", "first").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("sets"))
-    mixed = mixed.filter("low < high").withColumn("blocks", F.ceil(F.col("sets") / BLOCK_SETS)).select("key", "first", "blocks")
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block")
-    held = members.join(mixed, ["key", "first"]).groupBy("key", "first", "group", block).agg(F.collect_list("node").alias("nodes"))
-    other = held.select("key", "first", F.col("group").alias("group_b"), F.col("nodes").alias("b"))
-    found = held.join(other, ["key", "first"]).filter("group < group_b").select("group", "group_b", F.explode("nodes").alias("a"), "b")
-    return found.select("group", "group_b", "a", F.explode("b").alias("b")).distinct()
+def _may_link(distance: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets of together these sizes can link if they differ by ``distance`` shingles."""
+    return (100 + percent) * distance <= (100 - percent) * sizes
 
 
-def _possible_links(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose sizes and sketches allow a link, with the row of each set and the ``distance`` of the sketches."""
-    kept = pairs.columns
+def _closest_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pair each set with the first one of the lists that it shares most often, unless sketches rule out a link."""
+    shared = lists.groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
+    closest = shared.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+    sides = [nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("row", "size", "sketch"))) for x in "ab"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist(), strict=True)
-            distance = np.fromiter((_fewest_differences(*s) for s in sketches), np.int64, batch.num_rows)
-            near = (100 + percent) * distance <= (100 - percent) * batch.column("size").to_numpy()
-            columns = [batch.column(c) for c in (*kept, "row_a", "row_b")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(distance)], names=[*kept, "row_a", "row_b", "distance"]).filter(pa.array(near))
+            distance = np.array([_fewest_differences([a], [b])[0, 0] for a, b in sketches], np.int64)
+            yield batch.select(["a", "b", "row_a", "row_b"]).filter(pa.array(_may_link(distance, batch.column("size").to_numpy(), percent)))
 
-    sides = [nodes.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("row", "size", "sketch"))) for x in "ab"]
-    sizes = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent
-    joined = pairs.join(sides[0], "a").join(sides[1], "b").filter(sizes).withColumn("size", F.col("size_a") + F.col("size_b"))
-    kinds = ", ".join(f"{c} long" for c in (*kept, "row_a", "row_b", "distance"))
-    return joined.select(*kept, "row_a", "row_b", "size", "sketch_a", "sketch_b").mapInArrow(compare, kinds)
+    joined = closest.join(sides[0], "a").join(sides[1], "b").withColumn("size", F.col("size_a") + F.col("size_b"))
+    return joined.select("a", "b", "row_a", "row_b", "size", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long, row_a long, row_b long")
+
+
+def _pairs_between_groups(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs of sets that share a list (key, first, node) but not yet a group, and whose sketches allow a link.
+
+    Lists with the same sets, like those of a passage that many texts quote,
+    are taken once. Their sketches are compared in blocks, so no task holds a
+    long list. Returns (a, b, row_a, row_b, group, group_b, distance).
+    """
+    members = lists.union(lists.select("key", "first", "first").distinct()).join(groups, "node", "left")
+    members = members.withColumn("group", F.coalesce("component", "node")).drop("component").distinct()
+    content = (F.count("*").alias("sets"), F.sum(F.xxhash64("node").cast("decimal(20,0)")).alias("content"))
+    mixed = members.groupBy("key", "first").agg(F.min("group").alias("low"), F.max("group").alias("high"), *content).filter("low < high")
+    mixed = mixed.groupBy("sets", "content").agg(F.min(F.struct("key", "first")).alias("list"))
+    mixed = mixed.select("list.*", F.ceil(F.col("sets") / BLOCK_SETS).cast("int").alias("blocks"))
+    held = members.join(mixed, ["key", "first"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    held = held.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).join(nodes, "node")
+    place = ["key", "first", "upper", "lower"]
+    held = held.withColumns({"upper": F.least("block", "other"), "lower": F.greatest("block", "other")})
+    held = held.select(*place, "block", "node", "group", "row", "size", "sketch")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def pairs(rows: list[tuple]) -> tuple[np.ndarray, ...]:
+            node, group, row, size = np.array([r[5:9] for r in rows], np.int64).T
+            split = sum(r[4] == rows[0][2] for r in rows) if rows[0][2] != rows[0][3] else 0
+            first, second = (slice(split), slice(split, None)) if split else (slice(None), slice(None))
+            sketches = [r[9] for r in rows]
+            distance = _fewest_differences(sketches[first], sketches[second])
+            possible = _may_link(distance, size[first][:, None] + size[second][None], percent) & (group[first][:, None] != group[second][None])
+            a, b = np.nonzero(possible if split else np.triu(possible, 1))
+            found, b = distance[a, b], b + split
+            a, b = np.where(group[a] < group[b], a, b), np.where(group[a] < group[b], b, a)
+            return node[a], node[b], row[a], row[b], group[a], group[b], found
+
+        def batch_of(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found, strict=True)], names=columns)
+
+        waiting: list[tuple] = []
+        for batch in batches:
+            found = []
+            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if waiting and row[:4] != waiting[0][:4]:
+                    found.append(pairs(waiting))
+                    waiting = []
+                waiting.append(row)
+            if found:
+                yield batch_of(found)
+        if waiting:
+            yield batch_of([pairs(waiting)])
+
+    columns = ["a", "b", "row_a", "row_b", "group", "group_b", "distance"]
+    in_order = held.repartition(*place).sortWithinPartitions(*place, "block")
+    return in_order.mapInArrow(compare, ", ".join(f"{c} long" for c in columns)).distinct()
 
 
 def _confirm_links(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
@@ -299,6 +351,9 @@ def _confirm_links(pairs: DataFrame, rows: DataFrame, width: int, percent: int)
     placed = pairs.join(blocks, "a").withColumn("block", F.pmod(F.xxhash64("b"), F.col("blocks")))
     centres = placed.select("a", "block", F.col("a").alias("node"), F.col("row_a").alias("row")).distinct()
     wanted = centres.union(placed.select("a", "block", "b", "row_b"))
+    if wanted.count() <= _MAX_BROADCAST_ROWS:
+        # Only the texts that are asked for leave their tasks.
+        wanted = F.broadcast(wanted)
     texts = rows.select("text", F.col(ROW_KEY).alias("row")).join(wanted, "row").select("a", "block", "node", "text")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -334,15 +389,12 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
     nodes = sets.filter("sketch IS NOT NULL").groupBy("node").agg(F.min(ROW_KEY).alias("row"), first_row.alias("of")).select("node", "row", "of.*")
     nodes = _written(spark, nodes, "distinct-sets")
 
-    # Each set with the first one of the lists that it shares most often.
-    shared = lists.groupBy(F.col("first").alias("a"), F.col("node").alias("b")).agg(F.count("*").alias("shared"))
-    closest = shared.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a")).select("a", "b")
-    closest = _written(spark, _possible_links(closest, nodes, percent), "pairs")
+    closest = _written(spark, _closest_pairs(lists, nodes, percent), "pairs")
     links = _written(spark, _confirm_links(closest, rows, width, percent), "found-links")
     components = connected_components(spark, links)
 
     # Two groups need one link. The most similar pairs are tried first, then ever more of those that are left.
-    pairs = _written(spark, _possible_links(_pairs_between_groups(lists, components), nodes, percent), "pairs")
+    pairs = _written(spark, _pairs_between_groups(lists, components, nodes, percent), "pairs")
     tries = _FIRST_TRIES
     while not pairs.isEmpty():
         in_turn = Window.partitionBy("group", "group_b").orderBy("distance", "a", "b")

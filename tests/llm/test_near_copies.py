@@ -93,12 +93,12 @@ def test_lists_part_where_sizes_differ_too_much(spark):
 
 def test_sketches_never_differ_by_more_bits_than_their_sets_by_shingles():
     rng = np.random.default_rng(4)
-    for _ in range(300):
-        pool = rng.integers(0, 1 << 63, int(rng.integers(2, 900)), dtype=np.int64).astype(np.uint64)
-        sets = [np.unique(rng.choice(pool, int(rng.integers(1, len(pool) + 1)))) for _ in "ab"]
-        values, offsets = np.concatenate(sets), np.array([0, len(sets[0]), len(sets[0]) + len(sets[1])])
-        a, b, none = *near_copies._sketches(values, offsets, np.ones(2, bool)), near_copies._sketches(values, offsets, np.zeros(2, bool))
-        assert near_copies._fewest_differences(a, b) <= len(np.setxor1d(*sets)) and none == [None, None]
+    pool = rng.integers(0, 1 << 63, 900, dtype=np.int64).astype(np.uint64)
+    sets = [np.unique(rng.choice(pool[: rng.integers(1, 900)], rng.integers(1, 2000))) for _ in range(60)] + [pool[:40], pool[:41]]
+    sketches = near_copies._sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), np.ones(len(sets), bool))
+    found = near_copies._fewest_differences(sketches, sketches[10:])
+    apart = np.array([[len(np.setxor1d(a, b)) for b in sets[10:]] for a in sets])
+    assert (found <= apart).all() and (found[apart > 0] > 0).mean() > 0.9 and found[-1, -2] == 1
 
 
 def test_levels_count_every_document(spark):
