@@ -23,9 +23,9 @@ from tessera.operators.joins import interval_join, period_join, lookup_join, equ
 from tessera.operators.sequence import number_rows
 from tessera.plans import diagnostics as diag
 from tessera.plans import panel as P
-from tessera.plans import accounts, returns, timing
+from tessera.plans import accounts, links, returns, revisions, timing
 from tessera.session import scratch_path
-from tessera.sources import export, ingest, remote, staging
+from tessera.sources import delivery, export, ingest, remote, staging
 from tessera.sources.readers import load_raw, load_sources, read_table, table_path
 
 CUSTOM_WINDOW = (dt.date(1990, 1, 1), dt.date(2009, 12, 31))
@@ -122,6 +122,45 @@ def build_datasets(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, raw, scratch_path(spark, "build"), stage=True, fingerprints=prints)
 
 
+def replace_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Build both exports for an earlier window, then for the whole sample in their place; what the folder then holds."""
+    from tessera.plans.build import build_datasets as build
+
+    sources, folder = load_raw(spark, root), scratch_path(spark, "exports")
+    exports = export.ExportFolder(spark, folder)
+    build(spark, sources, folder, end=CUSTOM_WINDOW[1], snapshot_date=CUSTOM_SNAPSHOT_DATE, exports=exports)
+    build(spark, sources, folder, exports=exports)
+    return exports.summary()
+
+
+# ---- deliveries ------------------------------------------------------------------
+
+def _merge_delivery(spark: SparkSession, root: str, names, work: str) -> DataFrame:
+    stored = load_raw(spark, root, [delivery.DELIVERED_TABLES[n] for n in names])
+    return delivery.merge_delivery(spark, stored, load_raw(spark, root, names), work, "next")
+
+
+def merge_delivery(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the delivered prices, reports and links into the stored ones; the outcome of every line."""
+    return _merge_delivery(spark, root, list(delivery.DELIVERED_TABLES), scratch_path(spark, "merged"))
+
+
+def repair_link_history(spark: SparkSession, root: str) -> DataFrame:
+    """One company a day for each security, from the links with those of the delivery merged in."""
+    work = scratch_path(spark, "merged")
+    _merge_delivery(spark, root, ["new_links"], work)
+    return links.repair_link_history(staging.scan_table(spark, work, "ccm_linking_table"))
+
+
+def panel_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the point-in-time panel that the delivery changes."""
+    work = scratch_path(spark, "merged")
+    _merge_delivery(spark, root, list(delivery.DELIVERED_TABLES), work)
+    before = load_raw(spark, root, ["crsp_monthly", "crsp_headings", "comp_quarter", "ccm_linking_table"])
+    after = before | {t: staging.scan_table(spark, work, t) for t in delivery.DELIVERED_TABLES.values()}
+    return revisions.panel_revisions(spark, before, after, work)
+
+
 # ---- filters, recodes and keys ----------------------------------------------
 
 def filter_date_range(spark: SparkSession, root: str) -> DataFrame:
@@ -517,3 +556,15 @@ def stream_clean_panel(spark: SparkSession, root: str) -> DataFrame:
     return clean_panel_stream(
         spark, table_pattern(root, "crsp_monthly"), schema, tables, f"{work}/staged", f"{work}/checkpoint"
     )
+
+
+def stream_announcement_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns in and after each announcement's month, prices and reports both arriving as streams."""
+    from tessera.streaming.announcements import announcement_returns_stream
+    from tessera.streaming.jobs import table_pattern
+
+    work = scratch_path(spark, "announcement-stream")
+    sides = []
+    for table in ("crsp_monthly", "comp_quarter"):
+        sides += [table_pattern(root, table), _raw(spark, root, table).schema]
+    return announcement_returns_stream(spark, *sides, _raw(spark, root, "ccm_linking_table"), f"{work}/table", f"{work}/checkpoint")

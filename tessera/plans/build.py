@@ -24,6 +24,7 @@ def build_datasets(
     start: dt.date = schemas.SAMPLE_START,
     end: dt.date = schemas.SAMPLE_END,
     snapshot_date: dt.date = schemas.SNAPSHOT_DATE,
+    exports: export.ExportFolder | None = None,
 ) -> DataFrame:
     """Run the chosen steps and return one row per export: name, path, rows read back.
 
@@ -35,7 +36,9 @@ def build_datasets(
     Every run writes to new folders, ``out_root/panel_csv/<run>`` and
     ``out_root/tickers_csv/<run>``, so a rerun leaves older exports and their
     readers alone. Runs are named by time: the last folder with a ``_SUCCESS``
-    file is the newest complete export. Raises ValueError if no step is chosen.
+    file is the newest complete export. With ``exports``, both exports go into
+    that folder instead, as ``panel`` and ``identifiers``, and replace those it
+    wrote before. Raises ValueError if no step is chosen.
     """
     if not (stage or build_panel or build_snapshot):
         raise ValueError("choose at least one of stage, build_panel and build_snapshot")
@@ -51,11 +54,11 @@ def build_datasets(
     parts = []
     if build_panel:
         panel = build_clean_panel(tables, start, end)
-        path = export.export_csv(panel, f"{out_root}/panel_csv/{run}")
+        path = exports.write("panel", panel) if exports else export.export_csv(panel, f"{out_root}/panel_csv/{run}")
         parts.append(_summary(spark, "panel", path, panel))
     if build_snapshot:
         snap = identifier_snapshot(tables["crsp_hist_codes"], snapshot_date)
-        path = export.export_csv(snap, f"{out_root}/tickers_csv/{run}")
+        path = exports.write("identifiers", snap) if exports else export.export_csv(snap, f"{out_root}/tickers_csv/{run}")
         parts.append(_summary(spark, "tickers", path, snap))
     out = parts[0]
     for p in parts[1:]:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import functools
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -55,3 +59,41 @@ def write_partitioned_by_year(df: DataFrame, path: str, date: str = "date", colu
     with_year = df.withColumn(column, F.year(date).cast("int"))
     with_year.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
     return path
+
+
+class ExportFolder:
+    """Named CSV exports in one folder, each of which a newer one replaces.
+
+    An export is written in full beside the older one, which goes only then.
+    So whenever a run stops, the folder holds a whole export: the newest with a
+    ``_SUCCESS`` file. Only exports that this object wrote are ever removed;
+    those of earlier runs stay for their readers.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder.rstrip("/")
+        self._written: dict[str, tuple[str, StructType]] = {}
+
+    def write(self, name: str, df: DataFrame) -> str:
+        """Write the export, remove the one it replaces, and return the new one's path."""
+        path = export_csv(df, f"{self._folder}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+        old = self._written.get(name)
+        self._written[name] = path, df.schema
+        if old:
+            place = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old[0])
+            place.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+        return path
+
+    def read(self, name: str) -> DataFrame:
+        """All that the folder now holds of the export."""
+        return read_csv(self._spark, f"{self._folder}/{name}/*", self._written[name][1])
+
+    def summary(self) -> DataFrame:
+        """One row per export as read back: ``export``, ``rows``, ``columns``, ``first_date`` and ``last_date``."""
+        parts = []
+        for name in self._written:
+            held = self.read(name)
+            width = F.lit(len(held.columns)).alias("columns")
+            counted = held.agg(F.count("*").alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+            parts.append(counted.select(F.lit(name).alias("export"), "rows", width, "first_date", "last_date"))
+        return functools.reduce(DataFrame.unionByName, parts)

@@ -10,6 +10,7 @@ import duckdb
 TABLES = (
     "crsp_monthly", "crsp_headings", "crsp_hist_codes", "comp_quarter",
     "comp_bank_quarter", "comp_annual", "ccm_linking_table", "comp_current_sic",
+    "new_prices", "new_reports", "new_links",
 )
 
 
