@@ -13,6 +13,8 @@ from tessera.llm.text_columns import lower_ascii
 from tessera.session import scratch_path
 
 PREFIX_CHARS = 256
+# Up to so many beginnings, of a few dozen bytes each, are sent to all tasks.
+MAX_BROADCAST_STARTS = 2_000_000
 
 
 def text_hash(text: Column) -> Column:
@@ -38,9 +40,13 @@ def _decide(spark: SparkSession, rows: DataFrame) -> DataFrame:
     starts = shapes.groupBy("length", "prefix").agg(F.count("*").alias("members"))
     same_length = starts.groupBy("length").agg(F.sum("members").alias("texts")).filter("texts > 1").select("length")
     same_start = _stored(spark, starts.join(same_length, "length", "left_semi").filter("members > 1"), "text-starts")
-    suspects = join_groups(shapes, same_start, ["length", "prefix"], "members", total).select(ROW_KEY)
-
-    hashes = _stored(spark, rows.join(suspects, ROW_KEY, "left_semi").select(ROW_KEY, "id", text_hash(F.col("text")).alias("hash")), "text-hashes")
+    if same_start.count() <= MAX_BROADCAST_STARTS:
+        # The texts are hashed where they are read, and none is shuffled.
+        starts = F.broadcast(same_start.select("length", "prefix"))
+        suspects = rows.select(ROW_KEY, "id", "text", *shape).join(starts, ["length", "prefix"], "left_semi")
+    else:
+        suspects = rows.join(join_groups(shapes, same_start, ["length", "prefix"], "members", total).select(ROW_KEY), ROW_KEY, "left_semi")
+    hashes = _stored(spark, suspects.select(ROW_KEY, "id", text_hash(F.col("text")).alias("hash")), "text-hashes")
     groups = hashes.groupBy("hash").agg(F.max(F.struct("id", ROW_KEY)).alias("last"), F.count("*").alias("group_size")).filter("group_size > 1")
     groups = _stored(spark, groups.select("hash", "group_size", F.col("last.id").alias("keep_id"), F.col(f"last.{ROW_KEY}").alias("keep_row")), "text-groups")
     return join_groups(hashes.select(ROW_KEY, "hash"), groups, ["hash"], "group_size", total).select(

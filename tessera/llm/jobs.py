@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from types import ModuleType
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_copies, language, lexical_search, mixing, near_copies, packing, quality, token_store, toxicity
 from tessera.llm.byte_tokens import decoded_bytes, default_ranks, token_ids
 from tessera.llm.compression import apply_quality_rules
-from tessera.llm.labelled import fold
+from tessera.llm.labelled import NothingToLearnError, fold
 from tessera.llm.personal_data import find_personal_data
 from tessera.llm.tokens import default_tokenizer
 from tessera.llm.vector_codes import codebook_digest, compress_vectors
@@ -58,11 +60,19 @@ def _held_out(folds: int, remainder: int) -> Column:
     return fold(F.col("doc_id"), folds) == remainder
 
 
+def _scores(classifier: ModuleType, spark: SparkSession, documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The id and score of every document; with labels of one kind, or none, all documents get the same score."""
+    try:
+        return classifier.score(classifier.fit(spark, documents, labels), documents)
+    except NothingToLearnError as error:
+        return documents.select("doc_id", F.lit(error.share).alias("score"))
+
+
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents for toxicity; a fifth of them is held out of the fit."""
     documents = _documents(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~_held_out(5, 0)).select("doc_id", "toxic")
-    scores = toxicity.score(toxicity.fit(spark, documents, labels), documents)
+    scores = _scores(toxicity, spark, documents, labels)
     return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
@@ -70,14 +80,17 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents for quality; a fifth of them is held out of the fit."""
     documents = _documents(spark, sf_dir)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~_held_out(5, 0)).select("doc_id", "quality")
-    scores = quality.score(quality.fit(spark, documents, labels), documents)
+    scores = _scores(quality, spark, documents, labels)
     return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Predict the language of all documents; a quarter of them is held out of the fit."""
     documents = _documents(spark, sf_dir)
-    found = language.predict(language.fit(spark, documents.filter(~_held_out(4, 2))), documents)
+    try:
+        found = language.predict(language.fit(spark, documents.filter(~_held_out(4, 2))), documents)
+    except NothingToLearnError:
+        found = documents.select("doc_id", F.lit(language.UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score")
 
 

@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 _STEPS = 1_000_000
 
 
+class NothingToLearnError(ValueError):
+    """The labelled documents, if any, all have one label. ``share`` is that of label 1 among them, or 0.5 without any."""
+
+    def __init__(self, labels: set[int]):
+        super().__init__("documents of both labels are needed")
+        self.share = sum(labels) / len(labels) if labels else 0.5
+
+
 def fold(id_column: Column, folds: int) -> Column:
     """The fold of a row: the CRC-32 of its id, written as text, modulo ``folds``; null ids are in fold 0."""
     return F.coalesce(F.crc32(id_column.cast("string").cast("binary")) % folds, F.lit(0))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import text_slices
-from tessera.llm.labelled import sample_per_label
+from tessera.llm.labelled import NothingToLearnError, sample_per_label
 
 BITS = 14
 LENGTHS = (1, 2, 3)
@@ -69,7 +69,7 @@ def fit(
 
     Nyström landmarks, some documents of each language, stand for the whole
     kernel; one ridge regression per language tells it from all others.
-    Raises ValueError if no document has a language.
+    Raises NothingToLearnError if no document has a language.
     """
     rows = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(language_column).alias("label"))
 
@@ -82,7 +82,7 @@ def fit(
 
     sample = sample_per_label(rows, most_per_language).mapInArrow(describe, "label string, grams binary").toPandas().sort_values(["label", "grams"])
     if not len(sample):
-        raise ValueError("documents with a language are needed")
+        raise NothingToLearnError(set())
     grams = np.unpackbits(np.frombuffer(b"".join(sample["grams"]), np.uint8).reshape(len(sample), -1), axis=1).astype(np.float32)
     languages, label = np.unique(sample["label"].to_numpy(str), return_inverse=True)
     rng = np.random.default_rng(1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import string
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -33,9 +34,13 @@ LOOKALIKES = dict(
 DIGIT_WORDS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789", strict=True))
 
 _OPEN, _CLOSE = r"\s?[(\[{<]\s?", r"\s?[)\]}>]\s?"
-_DOT = rf"(?:{_OPEN}(?:dot|\.){_CLOSE}| dot )"
+_MARKED_DOT = rf"{_OPEN}(?:dot|\.){_CLOSE}"
+_DOT = rf"(?:{_MARKED_DOT}| dot )"
 _NAME = r"[A-Za-z0-9-]{1,63}"
-_AT = re.compile(rf"{_OPEN}(?:at|@){_CLOSE}(?=[A-Za-z0-9])|(?<=[A-Za-z0-9]) at (?={_NAME}{_DOT}{_NAME})", re.I)
+# Where the words "at" and "dot" alone disguise an address, it has to end in one of these, so that prose isn't taken for one.
+ENDINGS = "com org net edu gov mil int info biz io co ai dev app de fr uk es nl pl se ch eu ca au jp cn br ru".split()
+_HOST_AHEAD = rf"{_NAME}(?:(?:\.| dot ){_NAME}){{0,4}}?(?:{_MARKED_DOT}{_NAME}| dot (?:{'|'.join(ENDINGS)})(?![A-Za-z0-9-]))"
+_AT = re.compile(rf"{_OPEN}(?:at|@){_CLOSE}(?=[A-Za-z0-9])|(?<=[A-Za-z0-9]) at (?={_HOST_AHEAD})", re.I)
 _SIGN = re.compile(r"[(\[{<]\s?(?:at|@)\s?[)\]}>]")
 _POINT = re.compile(r"[(\[{<]\s?(?:dot|\.)\s?[)\]}>]| dot ")
 _DOTS = re.compile(rf"(?<=[A-Za-z0-9]){_DOT}(?=[A-Za-z0-9])", re.I)
@@ -91,8 +96,7 @@ def _plain_characters() -> dict[str, str]:
     return found | LOOKALIKES
 
 
-_PLAIN = _plain_characters()
-_DISGUISED = re.compile(f"[{''.join(map(re.escape, _PLAIN))}]")
+_PLAIN = str.maketrans(_plain_characters())
 
 
 class Disguised:
@@ -124,17 +128,16 @@ class Disguised:
 def find_disguised(text: str) -> list[list[tuple[int, int]]]:
     """The spans, in the source, of identifiers that show once common disguises are undone."""
     view = Disguised(text)
-    if not text.isascii() and not _PLAIN.keys().isdisjoint(set(text)):
-        view.rewrite(_DISGUISED, lambda m: _PLAIN[m[0]])
+    if not text.isascii():
+        # One character for another leaves all places as they are.
+        view.text = text.translate(_PLAIN)
     lower = view.text.lower()
     dotted = _POINT.search(lower)
     if _SIGN.search(lower) or (dotted and " at " in lower):
         view.rewrite(_AT, lambda m: "@")
     if dotted:
         view.rewrite(_DOTS, lambda m: ".")
-    # Neighbours share a space, so at least half of a spelled number's words are counted here.
-    spaced = lower.replace("-", " ")
-    if sum(spaced.count(f" {word} ") for word in DIGIT_WORDS) > 1 and _DIGITS.search(view.text):
+    if _DIGITS.search(view.text):
         inside = [m.span() for m in _DIGITS.finditer(view.text)]
         words = iter([*inside, (len(view.text) + 1,) * 2])
         now = next(words)
@@ -154,10 +157,18 @@ def find_disguised(text: str) -> list[list[tuple[int, int]]]:
 def personal_data_spans(text: str) -> tuple[list[list[tuple[int, int]]], list[list[tuple[int, int]]]]:
     """Per kind, the plain identifiers, and these together with disguised ones that each touch none of them or reach beyond all that they touch."""
     base = find_identifiers(text)
-    taken = [s for spans in base for s in spans]
+    taken = {s for spans in base for s in spans}
+    bounds = [([a for a, _ in spans], [b for _, b in spans]) for spans in base]
 
     def is_new(start: int, end: int) -> bool:
-        return (start, end) not in taken and all(end <= a or b <= start or (start <= a and b <= end) for a, b in taken)
+        if (start, end) in taken:
+            return False
+        for starts, ends in bounds:
+            # Spans of one kind don't overlap, so only the first and last that this one touches can reach beyond it.
+            first, after = bisect_right(ends, start), bisect_left(starts, end)
+            if first < after and (starts[first] < start or end < ends[after - 1]):
+                return False
+        return True
 
     more = [[s for s in spans if is_new(*s)] for spans in find_disguised(text)]
     return base, [sorted(a + b) for a, b in zip(base, more, strict=True)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.arrow_text import hash_words, mix, text_slices
-from tessera.llm.labelled import fold, sample_per_label
+from tessera.llm.labelled import NothingToLearnError, fold, sample_per_label
 from tessera.session import scratch_path
 
 DIMENSIONS = 48
@@ -179,13 +179,17 @@ def fit(
 
     Word vectors, network and temperature all come from this sample; the last
     from a fifth of it that trains nothing else. Labels weigh as often as they
-    occur among all labelled rows. Raises ValueError if a label has no documents.
+    occur among all labelled rows. Raises NothingToLearnError if a label has no
+    documents.
     """
     rows = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
     totals = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     path = scratch_path(spark, "quality-texts")
     documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(F.broadcast(sample_per_label(rows, most_per_label)), "id").write.parquet(path)
     sample = spark.read.parquet(path)
+    labelled = {r["label"] for r in sample.select("label").distinct().collect()}
+    if labelled != {0, 1}:
+        raise NothingToLearnError(labelled)
     words = _count_words(sample.select("text"), most_words)
     vectors = _context_vectors(sample.select("text"), words)
     known = pa.array(words)
@@ -197,8 +201,6 @@ def fit(
 
     part = fold(F.concat(F.lit("part"), F.col("id").cast("string")), 5).cast("int").alias("part")
     found = sample.select("text", "label", part).mapInArrow(describe, "label int, part int, point binary").toPandas().sort_values(["point", "label"])
-    if set(found["label"]) != {0, 1}:
-        raise ValueError("documents of both labels are needed")
     points = np.frombuffer(b"".join(found["point"]), np.float32).reshape(len(found), -1).astype(np.float64)
     label, held = found["label"].to_numpy(np.float64), found["part"].to_numpy() == 0
     mean, spread = points.mean(0), points.std(0) + 1e-6

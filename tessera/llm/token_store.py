@@ -31,6 +31,7 @@ from tessera.llm.tokens import read_tokenizer, text_encoder
 
 MAGIC = b"DACODES1"
 BLOCK_BITS = 512
+FILES_PER_TASK = 8
 NULL_ID = np.iinfo(np.int64).min
 
 
@@ -190,4 +191,5 @@ def read_token_store(spark: SparkSession, folder: str) -> DataFrame:
                     names=["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return files.repartition(max(1, files.count()), "name").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    tasks = max(spark.sparkContext.defaultParallelism, files.count() // FILES_PER_TASK)
+    return files.repartition(tasks, "name").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from tessera.llm.arrow_text import split_words, text_slices
-from tessera.llm.labelled import fold, sample_per_label
+from tessera.llm.labelled import NothingToLearnError, fold, sample_per_label
 from tessera.session import scratch_path
 
 FEATURES = (
@@ -160,7 +160,7 @@ def fit(
 
     A fifth of them, by a hash of the id, calibrates the trees' scores and
     trains nothing else. Null labels and unlabelled documents are left out.
-    Raises ValueError if a label has no documents.
+    Raises NothingToLearnError if a label has no documents.
     """
     chosen = sample_per_label(labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label")), most_per_label)
     path = scratch_path(spark, "toxicity-texts")
@@ -168,8 +168,9 @@ def fit(
         "part", fold(F.concat(F.lit("part"), F.col("id").cast("string")), 5)
     ).write.parquet(path)
     rows = spark.read.parquet(path)
-    if {r["label"] for r in rows.select("label").distinct().collect()} != {0, 1}:
-        raise ValueError("documents of both labels are needed")
+    found = {r["label"] for r in rows.select("label").distinct().collect()}
+    if found != {0, 1}:
+        raise NothingToLearnError(found)
     lexicon = learn_lexicon(rows.filter("part > 0").select("text", "label"))
     path = scratch_path(spark, "toxicity-features")
     _with_features(rows, lexicon, "label", "part").write.parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import language, quality, toxicity
+from tessera.llm import jobs, language, quality, toxicity
 
 PLAIN = "the river runs past old stone houses where people sell bread and winter apples near a quiet market".split()
 # Made-up insults: invented words that stand for real ones.
@@ -77,6 +77,21 @@ def test_pipeline_of_no_documents(spark, no_documents, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_jobs_without_anything_to_learn(spark, documents, no_documents, tmp_path):
+    marks = spark.createDataFrame([(i, 1, 1) for i in range(30)], "doc_id long, toxic int, quality int")
+    unmarked = documents.withColumn("lang", F.lit(None).cast("string"))
+    for folder, docs, labels, share in (("empty", no_documents, marks, None), ("none", unmarked, marks.limit(0), 0.5), ("one", unmarked, marks, 1.0)):
+        docs.write.parquet(f"{tmp_path}/{folder}/documents.parquet")
+        labels.write.parquet(f"{tmp_path}/{folder}/labels.parquet")
+        for job in (jobs.toxicity_scores, jobs.quality_scores):
+            found = job(spark, f"{tmp_path}/{folder}").collect()
+            assert len(found) == docs.count() and {r["score"] for r in found} <= {share}
+        found = jobs.document_languages(spark, f"{tmp_path}/{folder}").collect()
+        assert len(found) == docs.count() and {r["lang_pred"] for r in found} <= {"und"}
+        kept = corpus_pipeline.drop_toxic(spark, spark.read.parquet(f"{tmp_path}/{folder}/documents.parquet"), f"{tmp_path}/{folder}")
+        assert kept.count() == docs.count()
+
+
 def test_toxic_rows_go_alone(spark):
     rows, labels = labelled_texts(INSULTS)
     table = spark.createDataFrame(rows, "doc_id long, text string")

@@ -78,8 +78,24 @@ def test_disguised_identifier_around_a_plain_one():
         assert spans == [sorted([plain, (0, len(text))]), [], [], []]
 
 
+def test_disguises_count_whatever_else_the_text_says():
+    # Made-up identifiers.
+    number = "+1 5 five 5 0 1 0 9 9 9 9"
+    for rest in ("", " pick one or two of them", " of the two at home dot and one"):
+        assert personal_data_spans(number + rest)[1] == [[], [], [], [(0, len(number))]]
+    for address in ("jane at mail.example[.]org", "jane at mail dot example dot org", "jane at example (dot) museum"):
+        assert personal_data_spans(f"{address}, or so")[1] == [[(0, len(address))], [], [], []]
+
+
+def test_many_addresses_take_no_longer():
+    text = "é jаne " + " ".join(f"user{i}@example{i}.org" for i in range(16_000))
+    start = time.process_time()
+    assert len(personal_data_spans(text)[1][0]) == 16_000
+    assert time.process_time() - start < 1
+
+
 def test_plain_prose_has_none():
-    for text in ("We met at noon and put a dot on it.", "Look at example.com for one or two ideas", "Привет, как дела? 12 345", "²³ ½ é ß … １２"):
+    for text in ("I live at home dot and then", "We met at noon and put a dot on it.", "Look at example.com for one or two ideas", "Привет, как дела? 12 345", "²³ ½ é ß … １２"):
         assert personal_data_spans(text)[1] == [[], [], [], []]
 
 
