@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.llm import exact_copies, mixing, near_copies, packing, toxicity
+from tessera.llm.labelled import NothingToLearnError
 from tessera.llm.tokens import default_tokenizer
 from tessera.session import scratch_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Score every document with a model fitted on the labelled ones and keep those below the threshold; an empty table stays as it is."""
-    if docs.isEmpty():
-        return docs
+    """Score every document with a model fitted on the labelled ones and keep those below the threshold; all stay if the labels are of one kind or there are none."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    return toxicity.drop_toxic(toxicity.fit(spark, docs, labels), docs)
+    try:
+        model = toxicity.fit(spark, docs, labels)
+    except NothingToLearnError:
+        return docs
+    return toxicity.drop_toxic(model, docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
