@@ -38,6 +38,7 @@ from tessera.session import scratch_path
 
 BLOCK_SETS = 512
 _FIRST_TRIES = 8
+_MERGING_ROUNDS = 3
 _TABLE_BITS = 22
 # About 40 bytes each.
 _MAX_BROADCAST_ROWS = 2_000_000
@@ -288,12 +289,13 @@ def _closest_pairs(lists: DataFrame, nodes: DataFrame, percent: int) -> DataFram
     return joined.select("a", "b", "row_a", "row_b", "size", "sketch_a", "sketch_b").mapInArrow(compare, "a long, b long, row_a long, row_b long")
 
 
-def _pairs_between_groups(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _pairs_between_groups(lists: DataFrame, groups: DataFrame, nodes: DataFrame, percent: int, closest: bool = False) -> DataFrame:
     """The pairs of sets that share a list (key, first, node) but not yet a group, and whose sketches allow a link.
 
     Lists with the same sets, like those of a passage that many texts quote,
     are taken once. Their sketches are compared in blocks, so no task holds a
-    long list. Returns (a, b, row_a, row_b, group, group_b, distance).
+    long list. With ``closest``, each group has only its most similar pair in
+    each block. Returns (a, b, row_a, row_b, group, group_b, distance).
     """
     members = lists.union(lists.select("key", "first", "first").distinct()).join(groups, "node", "left")
     members = members.withColumn("group", F.coalesce("component", "node")).drop("component").distinct()
@@ -317,6 +319,12 @@ def _pairs_between_groups(lists: DataFrame, groups: DataFrame, nodes: DataFrame,
             possible = _may_link(distance, size[first][:, None] + size[second][None], percent) & (group[first][:, None] != group[second][None])
             a, b = np.nonzero(possible if split else np.triu(possible, 1))
             found, b = distance[a, b], b + split
+            if closest:
+                order = np.argsort(found, kind="stable")
+                # Of either side's groups, where each comes first.
+                first_of = [np.unique(group[x][order], return_index=True)[1] for x in (a, b)]
+                best = order[np.unique(np.concatenate(first_of))]
+                a, b, found = a[best], b[best], found[best]
             a, b = np.where(group[a] < group[b], a, b), np.where(group[a] < group[b], b, a)
             return node[a], node[b], row[a], row[b], group[a], group[b], found
 
@@ -393,6 +401,15 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
     links = _written(spark, _confirm_links(closest, rows, width, percent), "found-links")
     components = connected_components(spark, links)
 
+    # Groups grow together by their most similar pairs, so that large ones don't meet in pieces below.
+    for _ in range(_MERGING_ROUNDS):
+        pairs = _written(spark, _pairs_between_groups(lists, components, nodes, percent, closest=True), "pairs")
+        found = _written(spark, _confirm_links(pairs.select("a", "b", "row_a", "row_b"), rows, width, percent), "found-links")
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        components = connected_components(spark, links)
+
     # Two groups need one link. The most similar pairs are tried first, then ever more of those that are left.
     pairs = _written(spark, _pairs_between_groups(lists, components, nodes, percent), "pairs")
     tries = _FIRST_TRIES

@@ -16,7 +16,7 @@ from tessera.llm.arrow_text import split_words
 _TAIL = ".,;:!?"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
-_MAX_WORDS = 500_000
+_MAX_WORDS = 200_000
 _CALL_WORDS = 200
 
 
@@ -30,8 +30,8 @@ class TextEncoder:
 
     A vocabulary that drops white space encodes each word by itself, so the
     ids of a text are those of its words in turn. Words are kept with their
-    ids until the task ends (at most half a million or so, then the store
-    starts afresh), which saves most of the work on any natural text. Where the vocabulary also parts a
+    ids until the task ends (at most 200,000 or so, then the store starts
+    afresh), which saves most of the work on any natural text. Where the vocabulary also parts a
     word from the punctuation after it, and ignores the case of plain Latin
     words, those variants share one entry. Other vocabularies encode whole
     texts. Which of this holds is tried when the file is read.
@@ -140,6 +140,8 @@ def text_encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
         yield encoder
     finally:
         encoder.clear()
+        # What this task no longer needs goes back to the machine, since the process may serve many more.
+        pa.default_memory_pool().release_unused()
 
 
 def read_tokenizer(path: str) -> str:
