@@ -416,9 +416,10 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
     while not pairs.isEmpty():
         in_turn = Window.partitionBy("group", "group_b").orderBy("distance", "a", "b")
         ranked = _written(spark, pairs.withColumn("turn", F.row_number().over(in_turn)), "pairs")
-        found = _confirm_links(ranked.filter(F.col("turn") <= tries).drop("turn"), rows, width, percent)
-        links = links.union(_written(spark, found, "found-links"))
-        components = connected_components(spark, links)
+        found = _written(spark, _confirm_links(ranked.filter(F.col("turn") <= tries).drop("turn"), rows, width, percent), "found-links")
+        if not found.isEmpty():
+            links = links.union(found)
+            components = connected_components(spark, links)
         left = ranked.filter(F.col("turn") > tries).drop("turn", "group", "group_b")
         for node, name in (("a", "x"), ("b", "y")):
             of = components.select(F.col("node").alias(node), F.col("component").alias(name))
