@@ -20,10 +20,11 @@ from tessera.operators import filters
 from tessera.operators.fill import forward_fill as _forward_fill
 from tessera.operators.fill import mask_announcement_month as _mask
 from tessera.operators.joins import interval_join, period_join, lookup_join, equi_join
+from tessera.operators.names import best_name_matches
 from tessera.operators.sequence import number_rows
 from tessera.plans import diagnostics as diag
 from tessera.plans import panel as P
-from tessera.plans import accounts, links, returns, revisions, timing
+from tessera.plans import accounts, forecasts, links, ratios, returns, revisions, timing
 from tessera.session import scratch_path
 from tessera.sources import delivery, export, ingest, remote, staging
 from tessera.sources.readers import load_raw, load_sources, read_table, table_path
@@ -424,6 +425,20 @@ def earnings_surprise_drift(spark: SparkSession, root: str) -> DataFrame:
     return returns.earnings_surprise_drift(_stored(events, "surprises"), months)
 
 
+def financial_ratios(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly valuation, profitability and leverage ratios, from accounts already announced."""
+    tables = load_raw(spark, root)
+    return ratios.financial_ratios(_security_months(tables), tables["comp_quarter"])
+
+
+def return_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Forecasts of monthly returns by yearly models, which are kept with the months they serve."""
+    tables = load_raw(spark, root)
+    months = _security_months(tables)
+    inputs = _stored(forecasts.forecast_inputs(months, returns.with_book_equity(months, tables["comp_quarter"])), "forecast-inputs")
+    return forecasts.forecast_returns(inputs, _stored(forecasts.fit_yearly_models(spark, inputs), "return-models"))
+
+
 def quarterly_cash_flows(spark: SparkSession, root: str) -> DataFrame:
     """Single-quarter and trailing-year cash flow items from the year-to-date ones."""
     return accounts.quarterly_cash_flows(_raw(spark, root, "comp_quarter"))
@@ -455,6 +470,15 @@ def unlinked_securities(spark: SparkSession, root: str) -> DataFrame:
     return diag.unlinked_securities(_raw(spark, root, "crsp_headings"), _raw(spark, root, "ccm_linking_table"))
 
 
+def suggest_missing_links(spark: SparkSession, root: str) -> DataFrame:
+    """The companies whose names are most like those of securities without an accepted link."""
+    headings = _raw(spark, root, "crsp_headings")
+    unlinked = diag.unlinked_securities(headings, _raw(spark, root, "ccm_linking_table")).select("permno")
+    securities = headings.select("permno", "hcomnam").join(unlinked, "permno", "left_semi")
+    matches = best_name_matches(securities, _raw(spark, root, "comp_current_sic").select("gvkey", "conm"), "hcomnam", "conm")
+    return matches.select("permno", "gvkey", "hcomnam", "conm", "score")
+
+
 def prices_outside_listing(spark: SparkSession, root: str) -> DataFrame:
     return diag.prices_outside_listing(_raw(spark, root, "crsp_monthly"), _raw(spark, root, "crsp_headings"))
 

@@ -137,13 +137,19 @@ def rolling_market_beta(months: DataFrame, window: int = BETA_MONTHS, at_least:
     )
 
 
-def with_momentum(valued: DataFrame, months: DataFrame) -> DataFrame:
-    """Add the return over the months 12 to 2 before; rows that lack one of these eleven are left out."""
+def momentum(months: DataFrame) -> DataFrame:
+    """Each security-month's return over the months 12 to 2 before, where all of these eleven are known."""
     earlier = Window.partitionBy("permno").orderBy(month_number("month")).rangeBetween(-12, -2)
-    momentum = months.select(
-        "permno", "month", (F.product(1 + F.col("ret")).over(earlier) - 1).alias("momentum"), F.count("ret").over(earlier).alias("known")
+    return (
+        months.select("permno", "month", (F.product(1 + F.col("ret")).over(earlier) - 1).alias("momentum"), F.count("ret").over(earlier).alias("known"))
+        .where("known = 11")
+        .drop("known")
     )
-    return valued.join(momentum.where("known = 11").drop("known"), ["permno", "month"])
+
+
+def with_momentum(valued: DataFrame, months: DataFrame) -> DataFrame:
+    """Add the return over the months 12 to 2 before; rows that lack one of these eleven are left out."""
+    return valued.join(momentum(months), ["permno", "month"])
 
 
 def _determinant(m: list[list[Column]]) -> Column:
