@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.arrow_text import text_slices
-from tessera.llm.tokens import read_tokenizer, text_encoder
+from tessera.llm.tokens import ENCODED_BYTES, read_tokenizer, text_encoder
 from tessera.session import scratch_path
 
 
@@ -82,7 +82,7 @@ def _cut_documents(documents: DataFrame, tokenizer: str, capacity: int, end_id:
         with text_encoder(tokenizer) as encoder:
             seen = np.zeros(capacity + 1, np.int64)
             task = TaskContext.get().partitionId()
-            for batch in text_slices(batches, "text"):
+            for batch in text_slices(batches, "text", ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch.column("text"))
                 sizes = np.diff(offsets) + 1
                 pieces = -(-sizes // capacity)

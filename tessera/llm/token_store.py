@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tessera.llm.arrow_text import text_slices
-from tessera.llm.tokens import read_tokenizer, text_encoder
+from tessera.llm.tokens import ENCODED_BYTES, read_tokenizer, text_encoder
 
 MAGIC = b"DACODES1"
 BLOCK_BITS = 512
@@ -143,7 +143,7 @@ def write_token_store(
                     out.write(encode_file(doc_ids, np.concatenate([[0], np.cumsum(counts)]), ids))
                 return pa.RecordBatch.from_pydict({"name": [name], "task": pa.array([task], pa.int32()), "part": pa.array([part], pa.int32()), "ids": [len(ids)]})
 
-            for batch in text_slices(batches, "text"):
+            for batch in text_slices(batches, "text", ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch.column("text"))
                 doc_ids = batch.column("id").fill_null(NULL_ID).to_numpy(zero_copy_only=False)
                 held.append((doc_ids, np.diff(offsets) + 1, np.insert(ids, offsets[1:], end_id)))

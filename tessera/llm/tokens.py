@@ -18,6 +18,8 @@ _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòó
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 _MAX_WORDS = 200_000
 _CALL_WORDS = 200
+# Text to encode at a time: the arrays for a slice take some fifty times its size.
+ENCODED_BYTES = 1 << 20
 
 
 def default_tokenizer() -> str:
@@ -31,10 +33,11 @@ class TextEncoder:
     A vocabulary that drops white space encodes each word by itself, so the
     ids of a text are those of its words in turn. Words are kept with their
     ids until the task ends (at most 200,000 or so, then the store starts
-    afresh), which saves most of the work on any natural text. Where the vocabulary also parts a
-    word from the punctuation after it, and ignores the case of plain Latin
-    words, those variants share one entry. Other vocabularies encode whole
-    texts. Which of this holds is tried when the file is read.
+    afresh), which saves most of the work on any natural text. Where the
+    vocabulary also parts a word from the punctuation after it, and ignores the
+    case of plain Latin words, those variants share one entry. Other
+    vocabularies encode whole texts. Which of this holds is tried when the file
+    is read.
     """
 
     def __init__(self, tokenizer_json: str):
