@@ -26,7 +26,7 @@ from tessera.plans import diagnostics as diag
 from tessera.plans import panel as P
 from tessera.plans import accounts, forecasts, links, ratios, returns, revisions, timing
 from tessera.session import scratch_path
-from tessera.sources import delivery, export, ingest, remote, staging
+from tessera.sources import delivery, export, ingest, ranges, remote, staging
 from tessera.sources.readers import load_raw, load_sources, read_table, table_path
 
 CUSTOM_WINDOW = (dt.date(1990, 1, 1), dt.date(2009, 12, 31))
@@ -153,6 +153,17 @@ def repair_link_history(spark: SparkSession, root: str) -> DataFrame:
     return links.repair_link_history(staging.scan_table(spark, work, "ccm_linking_table"))
 
 
+def delivery_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Price rows that merging the delivery adds to the stored table or removes from it, from the ranges of dates that it touches."""
+    work = scratch_path(spark, "merged")
+    _merge_delivery(spark, root, ["new_prices"], work)
+    prices = [_raw(spark, root, "crsp_monthly"), staging.scan_table(spark, work, "crsp_monthly")]
+    for rows in prices:
+        ranges.stage_in_ranges(rows, f"{work}/ranges", "crsp_monthly", "date")
+    old, new = staging.list_versions(spark, f"{work}/ranges", "crsp_monthly")
+    return ranges.version_differences(spark, old, new)
+
+
 def panel_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the point-in-time panel that the delivery changes."""
     work = scratch_path(spark, "merged")
@@ -229,7 +240,7 @@ def forward_fill(spark: SparkSession, root: str) -> DataFrame:
     codes = _raw(spark, root, "crsp_hist_codes")
     order = ["date", "shrcd", "siccd", "exchcd", "primexch", "ticker", "cusip", "ncusip", "comnam"]
     cols = ["shrcd", "exchcd", "primexch", "ticker", "cusip"]
-    return _forward_fill(codes, ["permno"], order, cols).select("permno", "date", *cols)
+    return _forward_fill(codes, ["permno"], order, cols, segment=F.year).select("permno", "date", *cols)
 
 
 # ---- joins -----------------------------------------------------------------
@@ -369,6 +380,14 @@ def identifier_snapshot_any_date(spark: SparkSession, root: str) -> DataFrame:
     return P.identifier_snapshot(_raw(spark, root, "crsp_hist_codes"), CUSTOM_SNAPSHOT_DATE)
 
 
+def identifier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers that securities had on only one of the two snapshot dates, from the files that hold these dates."""
+    work = scratch_path(spark, "codes")
+    ranges.stage_in_ranges(_raw(spark, root, "crsp_hist_codes"), work, "crsp_hist_codes", "date")
+    old, new = (ranges.scan_between(spark, work, "crsp_hist_codes", day, day) for day in (CUSTOM_SNAPSHOT_DATE, schemas.SAMPLE_END))
+    return diag.identifier_changes(old, new)
+
+
 def point_in_time_quarterly_panel(spark: SparkSession, root: str) -> DataFrame:
     """Linked price rows with the latest report announced before their month."""
     return timing.point_in_time_quarterly_panel(load_sources(spark, root))

@@ -17,7 +17,7 @@ join key on the big side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,27 +60,62 @@ def _distinct_inputs(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     return df.select(*[F.col(c).alias(_KEY + c) for c in key_cols]).distinct()
 
 
+def _fill_by_segment(
+    d: DataFrame, partition_by: Sequence[str], order: Sequence[str], columns: Sequence[str], segment: Callable[[Column], Column]
+) -> DataFrame:
+    """Fill distinct inputs within segments, then from the last values of earlier segments of the partition."""
+    # A struct is never NULL, so NULL keys and segments join like any other.
+    place = F.struct(*[F.col(_KEY + c).alias(f"k{i}") for i, c in enumerate(partition_by)], segment(F.col(_KEY + order[0])).alias("segment"))
+    placed = d.withColumn("__place", place)
+    position = F.struct(*[F.col(_KEY + c) for c in order])
+    ends = placed.groupBy(F.col("__place").alias("__end")).agg(
+        *[F.max_by(_KEY + c, F.when(F.col(_KEY + c).isNotNull(), position)).alias("__last_" + c) for c in columns]
+    )
+    earlier = (
+        Window.partitionBy(*[F.col("__end")[f"k{i}"] for i in range(len(partition_by))])
+        .orderBy(F.col("__end")["segment"].asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = ends.select("__end", *[F.last("__last_" + c, ignorenulls=True).over(earlier).alias("__carried_" + c) for c in columns])
+    within = _window(["__place"], [_KEY + c for c in order])
+    filled = placed.withColumns({c: F.last(_KEY + c, ignorenulls=True).over(within) for c in columns})
+    return filled.join(carried, F.col("__place") == F.col("__end")).select(
+        *[c for c in d.columns], *[F.coalesce(c, "__carried_" + c).alias(c) for c in columns]
+    )
+
+
 def forward_fill(
     df: DataFrame,
     partition_by: Sequence[str],
     order_by: Sequence[str],
     columns: Sequence[str],
+    segment: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Replace each NULL in ``columns`` by the last non-NULL value of its partition.
 
     Rows are ordered by ``order_by`` ascending with NULLs first, on the
     given values; fill columns not among the order columns break remaining
-    ties. Values never cross partitions and never expire. Every input row
-    is kept and filling twice changes nothing.
+    ties. Values never cross partitions and never expire, and every input row
+    is kept. Filled values count in the order of tied rows, so filling the
+    result again may change it.
+
+    ``segment`` maps the first order column to something that never falls as
+    it grows, such as its year. Each segment of a partition is then filled by
+    itself, and the last values of earlier segments are carried into it, so a
+    partition with very many distinct rows is spread over tasks. The result is
+    the same.
     """
     order = list(order_by) + [c for c in columns if c not in order_by]
     key_cols = list(dict.fromkeys(list(partition_by) + order))
     d = _distinct_inputs(df, key_cols)
-    w = _window([_KEY + c for c in partition_by], [_KEY + c for c in order])
-    filled = d.select(
-        *[F.col(_KEY + c) for c in key_cols],
-        *[F.last(_KEY + c, ignorenulls=True).over(w).alias(c) for c in columns],
-    )
+    if segment is None:
+        w = _window([_KEY + c for c in partition_by], [_KEY + c for c in order])
+        filled = d.select(
+            *[F.col(_KEY + c) for c in key_cols],
+            *[F.last(_KEY + c, ignorenulls=True).over(w).alias(c) for c in columns],
+        )
+    else:
+        filled = _fill_by_segment(d, list(partition_by), order, columns, segment)
     return _join_back(df, filled, key_cols, list(columns))
 
 

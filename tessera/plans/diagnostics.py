@@ -298,3 +298,17 @@ def approx_return_quantiles(
         F.percentile_approx("ret", [0.25, 0.5, 0.75], accuracy).alias("q"),
     )
     return q.select("year", "rows", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"))
+
+
+def identifier_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ticker and CUSIP pairs of securities recorded in both snapshots that only the ``old`` or only the ``new`` one has."""
+    pair = F.struct("ticker", "cusip")
+    sides = [codes.select("permno", pair.alias("pair"), F.lit(side).alias("side")) for codes, side in ((old, "old"), (new, "new"))]
+    seen = sides[0].unionAll(sides[1]).groupBy("permno").agg(
+        *[F.collect_set(F.when(F.col("side") == side, F.col("pair"))).alias(side) for side in ("old", "new")]
+    ).where((F.size("old") > 0) & (F.size("new") > 0))
+    changes = [
+        seen.select("permno", F.explode(F.array_except(has, lacks)).alias("pair"), F.lit(change).alias("change"))
+        for has, lacks, change in (("old", "new", "ended"), ("new", "old", "started"))
+    ]
+    return changes[0].unionAll(changes[1]).select("permno", "pair.ticker", "pair.cusip", "change")

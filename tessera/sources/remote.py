@@ -3,7 +3,8 @@
 A slice is a condition on one column, which the database evaluates. The
 slices of a table cover every row exactly once: they are half-open ranges
 without outer bounds, and the first one also takes the rows without a value.
-Where the ranges begin only affects how evenly the rows are spread.
+Where the ranges begin only affects how evenly the rows are spread: the slicing
+column is read first, by itself, and split into ranges of even size.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.sources import ingest, staging
+from tessera.sources.ranges import even_bounds
 from tessera.sources.readers import extract_table
 
 # Column that each table is sliced by. Company keys are six-digit text.
@@ -37,11 +39,19 @@ SliceReader = Callable[[str, Sequence[str]], DataFrame]
 
 
 def slice_conditions(column: str, slices: int, start: dt.date = schemas.SAMPLE_START, end: dt.date = schemas.SAMPLE_END) -> list[str]:
-    """SQL conditions of which every row meets exactly one, whatever its value."""
+    """Conditions for slices of even width, for a column whose values are not known yet."""
+    return conditions_between(column, _even_widths(column, slices, start, end))
+
+
+def _even_widths(column: str, slices: int, start: dt.date = schemas.SAMPLE_START, end: dt.date = schemas.SAMPLE_END) -> list[dt.date | str]:
     if column == "gvkey":
-        bounds = [f"'{LARGEST_COMPANY_KEY * i // slices:06d}'" for i in range(1, slices)]
-    else:
-        bounds = [f"DATE '{start + (end - start) * i / slices}'" for i in range(1, slices)]
+        return [f"{LARGEST_COMPANY_KEY * i // slices:06d}" for i in range(1, slices)]
+    return [start + (end - start) * i / slices for i in range(1, slices)]
+
+
+def conditions_between(column: str, values: Sequence[dt.date | str]) -> list[str]:
+    """SQL conditions of which every row meets exactly one, whatever its value; ``values`` begin all slices but the first."""
+    bounds = [f"DATE '{v}'" if isinstance(v, dt.date) else f"'{v}'" for v in values]
     if not bounds:
         return ["1 = 1"]
     between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(bounds, bounds[1:])]
@@ -66,12 +76,19 @@ def folder_reader(spark: SparkSession, paths: Mapping[str, str]) -> SliceReader:
 def extract_remote_sources(spark: SparkSession, read: SliceReader, stage_root: str, slices: int = 8) -> DataFrame:
     """Pull all source tables into ``stage_root``, each replacing the copy staged before.
 
-    Columns are pruned to the listed ones before the data is read. Returns one
-    row per table: its remote name, staged name, columns, rows and slices.
+    The column that a table is sliced by is read twice, the first time to find
+    slices of even size. Columns are pruned to the listed ones before the data
+    is read. Returns one row per table: its remote name, staged name, columns,
+    rows and slices.
     """
     parts = []
     for table, names in schemas.REMOTE_NAMES.items():
-        remote, conditions = ".".join(names), slice_conditions(SLICE_COLUMNS[table], slices)
+        remote, column = ".".join(names), SLICE_COLUMNS[table]
+        values = read(remote, slice_conditions(column, slices)).select(column)
+        bounds = even_bounds(values, slices)
+        # Where one value holds several slices' rows, bounds of even width make up the number.
+        spare = [b for b in _even_widths(column, slices) if b not in bounds]
+        conditions = conditions_between(column, sorted([*bounds, *spare[: slices - 1 - len(bounds)]]))
         listed = schemas.EXTRACT_COLUMNS[table]
         rows = extract_table(read(remote, conditions), None if listed is None else [c for c, _ in listed])
         staging.stage_table(ingest.staged_form(rows, table), stage_root, table, {"source": remote})

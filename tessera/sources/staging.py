@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,22 +104,27 @@ def stage_table(
     root: str,
     name: str,
     metadata: Mapping[str, object] | None = None,
+    partition_by: Sequence[str] = (),
+    summarize: Callable[[DataFrame], Mapping[str, object]] | None = None,
 ) -> str:
     """Store ``df`` as the new current version of table ``name``; returns its path.
 
     The data is written by one Spark job into a fresh version folder; the
     manifest written afterwards commits it, replacing the previous version
     for every later reader. ``metadata`` (e.g. a source fingerprint) is kept
-    in the manifest.
+    in the manifest, and so is what ``summarize`` makes of the written table
+    before it is committed.
     """
     version = f"{_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
     path = f"{root.rstrip('/')}/{name}/{version}"
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=list(partition_by) or None)
+    summary = summarize(df.sparkSession.read.parquet(path)) if summarize else {}
     manifest = {
         "table": name,
         "version": version,
         "columns": [[f.name, f.dataType.simpleString()] for f in df.schema.fields],
         **(dict(metadata) if metadata else {}),
+        **summary,
     }
     _write_text(df.sparkSession, f"{path}/{MANIFEST}", json.dumps(manifest, sort_keys=True))
     return path
