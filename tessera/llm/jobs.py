@@ -12,6 +12,7 @@ from tessera.llm.byte_tokens import decoded_bytes, default_ranks, token_ids
 from tessera.llm.compression import apply_quality_rules
 from tessera.llm.labelled import NothingToLearnError, fold
 from tessera.llm.personal_data import find_personal_data
+from tessera.llm.text_columns import count_words
 from tessera.llm.tokens import default_tokenizer
 from tessera.llm.vector_codes import codebook_digest, compress_vectors
 from tessera.session import scratch_path
@@ -34,8 +35,10 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Tell how many words the mix takes of each document, sources weighing 5, 2 and 1 in turn."""
+    path = scratch_path(spark, "sizes")
+    _documents(spark, sf_dir).select("doc_id", "source", count_words(F.col("text")).alias("size")).write.parquet(path)
     mix = F.col("mix")
-    return mixing.count_copies(_documents(spark, sf_dir).select("doc_id", "source", "text")).select(
+    return mixing.count_copies(spark.read.parquet(path), size_column="size").select(
         "doc_id",
         mix["size"].alias("size"),
         mix["source_size"].alias("source_size"),

@@ -48,6 +48,7 @@ def count_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add how often the mix takes each document.
 
@@ -65,9 +66,11 @@ def count_copies(
     ``copies``. The draw depends only on ids, sizes, sources and ``seed``; of
     rows that are equal in these, any may be the one that is taken. Null and
     empty texts have size 0. A source without words isn't taken. Null is a
-    source of its own.
+    source of its own. The documents are read three times; ``size_column``
+    names a column that holds the sizes (whole numbers, never null), so that
+    no text is read or split into words for them.
     """
-    size = count_words(F.col(text_column))
+    size = F.col(size_column).cast("long") if size_column else count_words(F.col(text_column))
     source = F.col(source_column)
     rows = documents.withColumn(
         into,

@@ -106,6 +106,28 @@ def test_mix_meets_its_targets(documents, rows):
     assert dict(map(tuple, again)) == {r[0]: r[5] for r in got}
 
 
+def test_copies_equal_a_walk_along_each_source(documents):
+    """With the documents in the order of the draw, each is taken once per whole number that its step passes."""
+    mix = F.col("mix")
+    hashed = F.pmod(F.xxhash64("doc_id", mix["size"], F.lit(0)), F.lit(256))
+    offset = F.pmod(F.xxhash64(F.when(F.col("source").isNull(), "").otherwise(F.concat(F.lit("="), "source")), F.lit(0)), F.lit(1 << 20)) / (1 << 20)
+    band = F.floor(F.log2(mix["size"] + 1) * 8)
+    drawn = count_copies(documents).select("source", band.alias("band"), hashed.alias("hashed"), "mix.*", "doc_id", offset.alias("offset")).collect()
+    places = {}
+    for r in sorted(drawn, key=lambda r: (r["band"], r["hashed"], r["size"], r["doc_id"])):
+        place = places[r["source"]] = places.get(r["source"], 0) + 1
+        rate = r["target"] / r["source_size"] if r["source_size"] else 0
+        assert r["copies"] == int(place * rate + r["offset"]) - int((place - 1) * rate + r["offset"])
+
+
+def test_mixing_job_equals_the_operator(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["size"], r["source_size"], r["target"], r["taken"]) for r in jobs.source_mix(spark, str(tmp_path)).collect()}
+    mix = F.col("mix")
+    rows = count_copies(documents).select("doc_id", mix["size"], mix["source_size"], mix["target"], mix["copies"] * mix["size"]).collect()
+    assert got == {r[0]: tuple(r[1:]) for r in rows} and len(rows) == documents.count()
+
+
 def test_mixed_documents_are_repeated(documents):
     copies = {r[0]: r[1] for r in count_copies(documents).select("doc_id", "mix.copies").collect()}
     mixed = mix_documents(documents)
