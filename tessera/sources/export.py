@@ -30,13 +30,14 @@ _MISSING_MARKER = "\u0000"
 MAX_FILE_ROWS = 1_000_000
 
 
-def export_csv(df: DataFrame, path: str) -> str:
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> str:
     """Write ``df`` as one CSV dataset (a folder of part files) with a header.
 
     Spark writes in parallel, one part file per partition; no index column
-    is added. The folder must not exist yet.
+    is added. The folder must not exist yet. With ``compression``, such as
+    ``gzip``, each part file is compressed; Spark and pandas read it as it is.
     """
-    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_ROWS).csv(path)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, maxRecordsPerFile=MAX_FILE_ROWS, compression=compression).csv(path)
     return path
 
 
@@ -67,16 +68,17 @@ class ExportFolder:
     An export is written in full beside the older one, which goes only then.
     So whenever a run stops, the folder holds a whole export: the newest with a
     ``_SUCCESS`` file. Only exports that this object wrote are ever removed;
-    those of earlier runs stay for their readers.
+    those of earlier runs stay for their readers. For a while the folder holds
+    two exports, so it may keep them compressed (see :func:`export_csv`).
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark, self._folder = spark, folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, compression: str = "none"):
+        self._spark, self._folder, self._compression = spark, folder.rstrip("/"), compression
         self._written: dict[str, tuple[str, StructType]] = {}
 
     def write(self, name: str, df: DataFrame) -> str:
         """Write the export, remove the one it replaces, and return the new one's path."""
-        path = export_csv(df, f"{self._folder}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}")
+        path = export_csv(df, f"{self._folder}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:12]}", self._compression)
         old = self._written.get(name)
         self._written[name] = path, df.schema
         if old:
