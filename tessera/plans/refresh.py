@@ -46,9 +46,10 @@ def refresh_panel(
     company with a new report, can change. Their rows are rebuilt from the
     updated tables (the price scan is restricted to them) and replace
     their old rows in ``stored``; all other stored rows are kept as they
-    are. Equal to a full rebuild over ``tables``.
+    are. Equal to a full rebuild over ``tables``. The affected securities, one
+    number each, are broadcast, so that the wide stored rows aren't shuffled.
     """
-    affected = affected_securities(tables["ccm_linking_table"], new_prices, new_reports)
+    affected = F.broadcast(affected_securities(tables["ccm_linking_table"], new_prices, new_reports))
     prices = tables["crsp_monthly"].join(affected, F.col("permno") == F.col("__affected"), "left_semi")
     rebuilt = build_clean_panel({**tables, "crsp_monthly": prices}, **clean_options)
     if stored is None:
