@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from tessera.llm.arrow_text import split_words
 _TAIL = ".,;:!?"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 _PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_is_plain_lower = re.compile(f"[{_LETTERS}]+").fullmatch
 _MAX_WORDS = 200_000
 _CALL_WORDS = 200
 # Text to encode at a time: the arrays for a slice take some fifty times its size.
@@ -35,9 +38,11 @@ class TextEncoder:
     ids until the task ends (at most 200,000 or so, then the store starts
     afresh), which saves most of the work on any natural text. Where the
     vocabulary also parts a word from the punctuation after it, and ignores the
-    case of plain Latin words, those variants share one entry. Other
-    vocabularies encode whole texts. Which of this holds is tried when the file
-    is read.
+    case of plain Latin words, those variants share one entry. Where it also
+    leaves such a word in one piece, the word goes to the vocabulary's model
+    directly, without the patterns that clean and split texts, which take most
+    of the time. Other vocabularies encode whole texts. Which of this holds is
+    tried when the file is read.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -54,11 +59,27 @@ class TextEncoder:
         )
         form = self._tokenizer.normalizer
         self._fold = self.by_word and bool(form) and form.normalize_str(_LETTERS[:26].upper() + _LETTERS[26:]) == _LETTERS
+        self._model = self._tokenizer.model
+        self._spelling = self._letters_as_spelled() if self._fold else {}
+        self._direct = bool(self._spelling) and all(
+            ids(w) == self._plain(w) for w in (*_LETTERS, _LETTERS, _LETTERS[::-1], "the", "words", "größe", "élèves", "señor", "straße")
+        )
         self.clear()
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _letters_as_spelled(self) -> dict[int, str]:
+        """How the model's entries spell each plain letter; nothing if an added token could be part of a plain word."""
+        if any(_is_plain_lower(t.content.strip().lower()) for t in self._tokenizer.get_added_tokens_decoder().values()):
+            return {}
+        split = self._tokenizer.pre_tokenizer
+        return str.maketrans({c: "".join(piece for piece, _ in split.pre_tokenize_str(c)) if split else c for c in _LETTERS})
+
+    def _plain(self, word: str) -> list[int]:
+        """The ids of a word of plain lower-case letters."""
+        return [token.id for token in self._model.tokenize(word if word.isascii() else word.translate(self._spelling))]
+
     def clear(self) -> None:
         """Forget all words."""
         self._slots: dict[str, int] = {"": 0}
@@ -70,7 +91,16 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         starts, counts, found = [], [], []
         used = self._used
-        for i in range(0, len(words), _CALL_WORDS):
+        plain = [w for w in words if _is_plain_lower(w)] if self._direct else []
+        if plain:
+            coded = [self._plain(w) for w in plain]
+            count = np.fromiter(map(len, coded), np.int64, len(coded))
+            found.append(np.fromiter(chain.from_iterable(coded), np.uint32, count.sum()))
+            starts.append(used + np.cumsum(count) - count)
+            counts.append(count)
+            used += len(found[0])
+            words = plain + [w for w in words if not _is_plain_lower(w)]
+        for i in range(len(plain), len(words), _CALL_WORDS):
             part = words[i : i + _CALL_WORDS]
             coded = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
             found.append(np.array(coded.ids, np.uint32))

@@ -28,6 +28,15 @@ def test_word_by_word_equals_whole_text(name):
         assert ids[offsets[i] : offsets[i + 1]].tolist() == whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_plain_words_go_to_the_model_directly():
+    whole, encoder = Tokenizer.from_file(default_tokenizer()), TextEncoder(read_tokenizer(default_tokenizer()))
+    rng = random.Random(5)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyzßàéîöøüÿABCZÄÉØÞ") for _ in range(rng.randint(1, 300 if i % 100 == 0 else 15))) for i in range(5000)]
+    encoder._tokenizer = None
+    ids, _ = encoder.encode(pa.array([" ".join(words)]))
+    assert ids.tolist() == whole.encode(" ".join(words), add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("high", [1, 200, 256, 50_000, 1 << 24, 1 << 32])
 def test_random_access_equals_what_was_written(high):
     rng = np.random.default_rng(high)
