@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.arrow_text import hash_words, mix, split_words, text_slices, window_hashes
+from tessera.llm.arrow_text import hash_words, mix, small_batches, split_words, text_slices, window_hashes
 from tessera.llm.components import connected_components
 from tessera.llm.row_keys import ROW_KEY, with_row_keys
 from tessera.session import scratch_path
@@ -40,6 +40,8 @@ BLOCK_SETS = 512
 _FIRST_TRIES = 8
 _MERGING_ROUNDS = 3
 _TABLE_BITS = 22
+# Text to take sets from at a time: the arrays for a slice take many times its size.
+_SLICE_BYTES = 1 << 20
 # About 40 bytes each.
 _MAX_BROADCAST_ROWS = 2_000_000
 
@@ -87,7 +89,7 @@ def shingle_levels(documents: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.uint32)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE_BYTES):
             values, _ = shingle_sets(batch.column("text"), width)
             np.add.at(total, (values >> np.uint64(64 - _TABLE_BITS)).astype(np.int64), np.uint32(1))
         # The four bytes of a count lie apart, so that the many zeros compress well.
@@ -199,7 +201,7 @@ def _describe_sets(documents: DataFrame, width: int, percent: int, levels: Broad
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE_BYTES):
             values, offsets = shingle_sets(batch.column("text"), width)
             sizes, nodes = np.diff(offsets), _nodes(values, offsets)
             new = np.array([not (n in seen or seen.add(n)) for n in nodes.tolist()], bool)
@@ -366,7 +368,7 @@ def _confirm_links(pairs: DataFrame, rows: DataFrame, width: int, percent: int)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         centre = np.zeros(0, np.uint64)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=_SLICE_BYTES):
             values, offsets = shingle_sets(batch.column("text"), width)
             a, node = (batch.column(c).to_numpy() for c in ("a", "node"))
             linked = np.zeros(len(a), bool)
@@ -390,6 +392,12 @@ def _written(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _written_from_texts(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """As :func:`_written`, for rows that Python makes from whole texts."""
+    with small_batches(spark):
+        return _written(spark, rows, name)
+
+
 def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: DataFrame, width: int, percent: int) -> DataFrame:
     """Group the sets that share lists by their links, as (node, component) for each set with a link."""
     # One document stands for each set; its text gives the shingles once more.
@@ -398,13 +406,13 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
     nodes = _written(spark, nodes, "distinct-sets")
 
     closest = _written(spark, _closest_pairs(lists, nodes, percent), "pairs")
-    links = _written(spark, _confirm_links(closest, rows, width, percent), "found-links")
+    links = _written_from_texts(spark, _confirm_links(closest, rows, width, percent), "found-links")
     components = connected_components(spark, links)
 
     # Groups grow together by their most similar pairs, so that large ones don't meet in pieces below.
     for _ in range(_MERGING_ROUNDS):
         pairs = _written(spark, _pairs_between_groups(lists, components, nodes, percent, closest=True), "pairs")
-        found = _written(spark, _confirm_links(pairs.select("a", "b", "row_a", "row_b"), rows, width, percent), "found-links")
+        found = _written_from_texts(spark, _confirm_links(pairs.select("a", "b", "row_a", "row_b"), rows, width, percent), "found-links")
         if found.isEmpty():
             break
         links = links.union(found)
@@ -416,7 +424,7 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
     while not pairs.isEmpty():
         in_turn = Window.partitionBy("group", "group_b").orderBy("distance", "a", "b")
         ranked = _written(spark, pairs.withColumn("turn", F.row_number().over(in_turn)), "pairs")
-        found = _written(spark, _confirm_links(ranked.filter(F.col("turn") <= tries).drop("turn"), rows, width, percent), "found-links")
+        found = _written_from_texts(spark, _confirm_links(ranked.filter(F.col("turn") <= tries).drop("turn"), rows, width, percent), "found-links")
         if not found.isEmpty():
             links = links.union(found)
             components = connected_components(spark, links)
@@ -431,8 +439,9 @@ def _link_sets(spark: SparkSession, rows: DataFrame, sets: DataFrame, lists: Dat
 
 def _group_rows(spark: SparkSession, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """For stored rows (``ROW_KEY``, id, text): key and id, the set's ``size``, ``component_id``, and whether the row is the one of its group that is ``kept``."""
-    levels = spark.sparkContext.broadcast(shingle_levels(rows, width))
-    sets = _written(spark, _describe_sets(rows, width, percent, levels), "shingle-sets")
+    with small_batches(spark):
+        levels = spark.sparkContext.broadcast(shingle_levels(rows, width))
+    sets = _written_from_texts(spark, _describe_sets(rows, width, percent, levels), "shingle-sets")
     limit = _boundary(sets, largest_small_set(percent))
 
     size = F.col("size")

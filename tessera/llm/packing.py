@@ -6,14 +6,13 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.arrow_text import text_slices
+from tessera.llm.arrow_text import small_batches, text_slices
 from tessera.llm.tokens import ENCODED_BYTES, read_tokenizer, text_encoder
 from tessera.session import scratch_path
 
@@ -141,18 +140,22 @@ def pack_documents(
     read.
     """
     path = scratch_path(spark, "pieces")
-    _cut_documents(documents, read_tokenizer(tokenizer_path), capacity, end_id, id_column, text_column).write.parquet(path)
+    with small_batches(spark):
+        _cut_documents(documents, read_tokenizer(tokenizer_path), capacity, end_id, id_column, text_column).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     counts = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
     plan = plan_sequences(counts, capacity)
     keys = plan[:, 0] << 44 | plan[:, 1]
+    columns = ["id", "piece", "start", "length", "ids_crc32"]
 
-    @F.pandas_udf("sequence_id long, offset long")
-    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
-        found = plan[np.searchsorted(keys, length.to_numpy() << 44 | number.to_numpy(), side="right") - 1]
-        turn, slot = np.divmod(number.to_numpy() - found[:, 1], found[:, 2])
-        return pd.DataFrame({"sequence_id": found[:, 3] + turn, "offset": found[:, 4] + slot * found[:, 0]})
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, number = (batch.column(c).to_numpy() for c in ("length", "number"))
+            found = plan[np.searchsorted(keys, length << 44 | number, side="right") - 1]
+            turn, slot = np.divmod(number - found[:, 1], found[:, 2])
+            kept = [batch.column(c) for c in columns]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(found[:, 3] + turn), pa.array(found[:, 4] + slot * found[:, 0])], names=[*columns, "sequence_id", "offset"])
 
     # Pieces of one length are numbered throughout by adding what earlier tasks cut of it.
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
@@ -163,6 +166,7 @@ def pack_documents(
     )
     return (
         pieces.join(before, ["length", "task"])
-        .withColumn("place", place("length", F.col("before") + F.col("nth")))
-        .select(F.col("id").alias(id_column), "piece", "start", "length", "ids_crc32", "place.sequence_id", "place.offset")
+        .select(*columns, (F.col("before") + F.col("nth")).alias("number"))
+        .mapInArrow(place, f"id {pieces.schema['id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        .withColumnRenamed("id", id_column)
     )

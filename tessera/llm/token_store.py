@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.arrow_text import text_slices
+from tessera.llm.arrow_text import small_batches, text_slices
 from tessera.llm.tokens import ENCODED_BYTES, read_tokenizer, text_encoder
 
 MAGIC = b"DACODES1"
@@ -154,13 +154,14 @@ def write_token_store(
             if held:
                 yield close()
 
-    (
+    coded = (
         documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
         .repartitionByRange("id")
         .sortWithinPartitions("id", "text")
         .mapInArrow(write, "name string, task int, part int, ids long")
-        .write.parquet(f"{folder}/files")
     )
+    with small_batches(spark):
+        coded.write.parquet(f"{folder}/files")
 
 
 def read_token_store(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tessera.llm.arrow_text import split_words
+from tessera.llm.arrow_text import return_memory, split_words
 
 _TAIL = ".,;:!?"
 _LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -173,8 +173,7 @@ def text_encoder(tokenizer_json: str) -> Iterator[TextEncoder]:
         yield encoder
     finally:
         encoder.clear()
-        # What this task no longer needs goes back to the machine, since the process may serve many more.
-        pa.default_memory_pool().release_unused()
+        return_memory()
 
 
 def read_tokenizer(path: str) -> str:

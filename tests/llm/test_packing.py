@@ -1,11 +1,15 @@
 import itertools
 import random
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from tessera.llm import packing
+from tessera.llm.arrow_text import BATCH_ROWS
 from tessera.llm.packing import fullest_combination, pack_documents, plan_sequences
 from tessera.llm.tokens import default_tokenizer
 
@@ -87,3 +91,22 @@ def test_plan_uses_every_piece_once():
     assert placed == counts
     assert max(filled.values()) <= 300
     assert len(filled) >= sum(n * k for n, k in counts.items()) / 300
+
+
+def test_few_texts_at_a_time_are_sent_to_python(spark, monkeypatch):
+    def slices(batches, *_):
+        for batch in batches:
+            assert batch.num_rows <= 1000
+            yield batch
+
+    monkeypatch.setattr(packing, "text_slices", slices)
+    before = spark.conf.get(BATCH_ROWS)
+    documents = spark.range(2500).coalesce(1).selectExpr("id AS doc_id", "'some words' AS text")
+    assert pack_documents(spark, documents, default_tokenizer(), CAPACITY).count() == 2500
+    assert spark.conf.get(BATCH_ROWS) == before
+
+
+@pytest.mark.parametrize("module", ["packing", "toxic_features", "near_copies"])
+def test_what_tasks_import_leaves_pandas_out(module):
+    code = f"import sys, tessera.llm.{module}; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], check=False, env={"PYTHONPATH": ":".join(sys.path)}).returncode == 0
